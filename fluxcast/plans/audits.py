@@ -212,3 +212,117 @@ def data_quality_report(spark: SparkSession, data_dir: str, block_rows: int = DE
         F.coalesce("disordered", F.lit(0)).cast("long").alias("disordered"),
         "first_time", "last_time",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests to check the jobs above.
+
+ARCHIVE_ROWS_INGEST_SQL = """
+SELECT detector_id, platform_id, time, CASE WHEN isnan(xrsb_flux) THEN NULL ELSE xrsb_flux END AS xrsb_flux,
+       xrsb_flag, electron_correction_flag, source_file, received_at
+FROM flux_readings"""
+
+UNIT_SCALE_SQL = """
+SELECT detector_id, time, source_file, received_at, xrsb_flux * 1000000.0 AS xrsb_flux FROM flux_readings"""
+
+QUALITY_MASK_SQL = """
+SELECT detector_id, time, source_file, received_at,
+       CASE WHEN m THEN NULL ELSE xrsb_flux END AS xrsb_flux, m AS masked
+FROM (SELECT *, coalesce((xrsb_flag & 3) <> 0, false) OR coalesce((electron_correction_flag & 17) <> 0, false) AS m
+      FROM flux_readings)"""
+
+FLAG_AUDIT_SQL = """
+SELECT detector_id, count(*) AS rows,
+       count(*) FILTER (WHERE (xrsb_flag & 3) = 0 OR (xrsb_flag & 4) = 4) AS xrsb_ok_rows,
+       count(*) FILTER (WHERE (xrsb_flag & 3) <> 0) AS xrsb_bad_rows,
+       count(*) FILTER (WHERE (electron_correction_flag & 17) <> 0) AS electron_bad_rows,
+       count(*) FILTER (WHERE xrsb_flag IS NULL OR electron_correction_flag IS NULL) AS null_flag_rows
+FROM flux_readings GROUP BY detector_id"""
+
+NEGATIVE_VALUE_AUDIT_SQL = """
+SELECT detector_id, time, xrsb_flux, source_file, received_at FROM flux_readings WHERE xrsb_flux < 0"""
+
+NULL_PROFILE_SQL = """
+SELECT column_name, nulls, nans FROM (
+  SELECT 1 AS o, 'detector_id' AS column_name, count(*) FILTER (WHERE detector_id IS NULL) AS nulls, NULL::BIGINT AS nans FROM flux_readings
+  UNION ALL SELECT 2, 'platform_id', count(*) FILTER (WHERE platform_id IS NULL), NULL FROM flux_readings
+  UNION ALL SELECT 3, 'time', count(*) FILTER (WHERE time IS NULL), NULL FROM flux_readings
+  UNION ALL SELECT 4, 'xrsb_flux', count(*) FILTER (WHERE xrsb_flux IS NULL), count(*) FILTER (WHERE isnan(xrsb_flux)) FROM flux_readings
+  UNION ALL SELECT 5, 'xrsb_flag', count(*) FILTER (WHERE xrsb_flag IS NULL), NULL FROM flux_readings
+  UNION ALL SELECT 6, 'electron_correction_flag', count(*) FILTER (WHERE electron_correction_flag IS NULL), NULL FROM flux_readings
+  UNION ALL SELECT 7, 'source_file', count(*) FILTER (WHERE source_file IS NULL), NULL FROM flux_readings
+  UNION ALL SELECT 8, 'received_at', count(*) FILTER (WHERE received_at IS NULL), NULL FROM flux_readings)
+ORDER BY o"""
+
+DISTINCT_FLAGS_SQL = """
+SELECT 'xrsb_flag' AS flag, xrsb_flag AS value, count(*) AS rows FROM flux_readings GROUP BY xrsb_flag
+UNION ALL
+SELECT 'electron_correction_flag', electron_correction_flag, count(*) FROM flux_readings GROUP BY electron_correction_flag"""
+
+TIME_BOUNDS_SQL = """
+SELECT detector_id, min(time) AS min_time, max(time) AS max_time,
+       (epoch_us(max(time)) - epoch_us(min(time))) / 60000000.0 AS span_minutes
+FROM flux_readings GROUP BY detector_id"""
+
+LATEST_ROW_SQL = """
+SELECT detector_id, time, xrsb_flux, source_file, received_at FROM flux_readings f
+WHERE time = (SELECT max(time) FROM flux_readings g WHERE g.detector_id = f.detector_id)"""
+
+_CLEAN_SERIES = """
+s AS (
+  SELECT detector_id, time, CASE WHEN isnan(xrsb_flux) THEN NULL ELSE xrsb_flux * 1000000.0 END AS x
+  FROM (SELECT *, row_number() OVER (PARTITION BY detector_id, time
+                                     ORDER BY received_at DESC, source_file DESC) AS rn
+        FROM flux_readings)
+  WHERE rn = 1)"""
+
+GAP_AUDIT_SQL = f"""WITH {_CLEAN_SERIES},
+g AS (SELECT detector_id, time, lag(time) OVER (PARTITION BY detector_id ORDER BY time) AS prev_time FROM s)
+SELECT detector_id, time, prev_time,
+       coalesce((epoch_us(time) - epoch_us(prev_time)) / 60000000.0, 1.0) AS gap_minutes
+FROM g WHERE coalesce((epoch_us(time) - epoch_us(prev_time)) / 60000000.0, 1.0) > 1"""
+
+ORDER_AUDIT_SQL = """
+SELECT detector_id, time, received_at, source_file, prev_time FROM (
+  SELECT detector_id, time, received_at, source_file,
+         lag(time) OVER (PARTITION BY detector_id ORDER BY received_at, time, source_file) AS prev_time
+  FROM flux_readings)
+WHERE time <= prev_time"""
+
+DESCRIBE_SQL = f"""WITH {_CLEAN_SERIES},
+r AS (SELECT detector_id, x, row_number() OVER (PARTITION BY detector_id ORDER BY x) - 1 AS rk,
+             count(x) OVER (PARTITION BY detector_id) AS n
+      FROM s WHERE x IS NOT NULL),
+q AS (SELECT detector_id,
+             max(x) FILTER (WHERE rk = floor(0.25 * (n - 1) + 0.5)) AS q25,
+             max(x) FILTER (WHERE rk = floor(0.5 * (n - 1) + 0.5)) AS q50,
+             max(x) FILTER (WHERE rk = floor(0.75 * (n - 1) + 0.5)) AS q75
+      FROM r GROUP BY detector_id),
+m AS (SELECT detector_id, count(x) AS count, count(*) FILTER (WHERE x IS NULL) AS null_count,
+             avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, max(x) AS max
+      FROM s GROUP BY detector_id)
+SELECT m.detector_id, count, null_count, mean, std, min, q25, q50, q75, max
+FROM m LEFT JOIN q USING (detector_id)"""
+
+DATA_QUALITY_REPORT_SQL = f"""WITH {_CLEAN_SERIES},
+g AS (SELECT detector_id, (epoch_us(time) - epoch_us(lag(time) OVER (PARTITION BY detector_id ORDER BY time))) / 60000000.0 AS gap
+      FROM s),
+gaps AS (SELECT detector_id, count(*) FILTER (WHERE gap > 1) AS gaps, coalesce(max(gap) FILTER (WHERE gap > 1), 0.0) AS longest
+         FROM g GROUP BY detector_id),
+o AS (SELECT detector_id, time, lag(time) OVER (PARTITION BY detector_id ORDER BY received_at, time, source_file) AS prev_time
+      FROM flux_readings),
+dis AS (SELECT detector_id, count(*) FILTER (WHERE time <= prev_time) AS disordered FROM o GROUP BY detector_id),
+dr AS (SELECT detector_id, count(*) AS n FROM (SELECT DISTINCT * FROM flux_readings) GROUP BY detector_id),
+dk AS (SELECT detector_id, count(*) AS n FROM (SELECT DISTINCT detector_id, time FROM flux_readings) GROUP BY detector_id),
+base AS (SELECT detector_id, count(*) AS rows,
+                count(*) FILTER (WHERE xrsb_flux IS NULL) AS null_flux,
+                count(*) FILTER (WHERE isnan(xrsb_flux)) AS nan_flux,
+                count(*) FILTER (WHERE xrsb_flux < 0) AS negative_flux,
+                count(*) FILTER (WHERE coalesce((xrsb_flag & 3) <> 0, false) OR coalesce((electron_correction_flag & 17) <> 0, false)) AS masked,
+                min(time) AS first_time, max(time) AS last_time
+         FROM flux_readings GROUP BY detector_id)
+SELECT b.detector_id, d.platform_id, upper(trim(d.serial)) AS serial, b.rows,
+       b.rows - dr.n AS exact_repeats, b.rows - dk.n AS repeated_keys,
+       null_flux, nan_flux, negative_flux, masked,
+       gaps.gaps, gaps.longest AS longest_gap_minutes, dis.disordered, first_time, last_time
+FROM base b JOIN dr USING (detector_id) JOIN dk USING (detector_id) JOIN gaps USING (detector_id)
+     JOIN dis USING (detector_id) LEFT JOIN detectors d USING (detector_id)"""
