@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "fluxcast", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra: dict | None = None) -> SparkSession:
     """A session configured the way every job here expects: UTC clock, AQE on, UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
