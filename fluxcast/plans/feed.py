@@ -263,3 +263,29 @@ def pull_rounds(records: DataFrame) -> DataFrame:
         .withColumn("round", F.row_number().over(order))
     return records.join(pulls.select("pull_id", "round"), "pull_id")
 
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+FEED_JSON_SCAN_SQL = """
+WITH p AS (
+  SELECT pull_id, detector_id,
+         from_json(payload, '[{"time_tag":"VARCHAR","energy":"VARCHAR","flux":"DOUBLE"}]') AS recs
+  FROM feed_pulls
+  WHERE http_status = 200 AND payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'ARRAY'),
+e AS (SELECT pull_id, detector_id, recs, generate_subscripts(recs, 1) AS i FROM p),
+x AS (SELECT pull_id, detector_id, CAST(i - 1 AS INTEGER) AS pos, recs[i].time_tag AS time_tag,
+             recs[i].energy AS energy, recs[i].flux AS flux FROM e),
+bad AS (SELECT pull_id FROM x GROUP BY pull_id
+        HAVING bool_or(energy IS NULL OR energy NOT IN ('0.05-0.4nm', '0.1-0.8nm')))
+SELECT pull_id, detector_id, pos, time_tag, energy, flux FROM x WHERE pull_id NOT IN (SELECT pull_id FROM bad)"""
+
+BAND_FILTER_SQL = f"""
+SELECT pull_id, pos, detector_id, time_tag, flux FROM ({FEED_JSON_SCAN_SQL}) WHERE energy = '0.1-0.8nm'"""
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT pull_id, pos, time_tag, t AS time, t IS NOT NULL AS valid FROM (
+  SELECT pull_id, pos, time_tag,
+         CASE WHEN regexp_full_match(time_tag, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+              THEN try_strptime(time_tag, '%Y-%m-%dT%H:%M:%SZ') END AS t
+  FROM ({FEED_JSON_SCAN_SQL}))"""
