@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fluxcast.llm.frames import text_slices
+from fluxcast.llm.frames import stored, text_slices
+from fluxcast.llm.jaccard import shingle_sets
+from fluxcast.llm.words import mix
 
 #: Lengths of word beginnings that serve as features beside the whole word.
 STEMS = (4, 5, 6)
@@ -95,13 +97,14 @@ def marginals(chain, levels: list[int], gaps: list[int]) -> tuple[np.ndarray, fl
     return chances, scale
 
 
-def _likelihood(model: ToxicityModel, rows: list[tuple[int, list[int], list[int]]]) -> float:
+def _likelihood(model: ToxicityModel, rows: list[tuple[int, list[int], list[int], float]]) -> float:
     """Mean log-likelihood of the token labels: words with evidence are toxic in toxic
-    documents, and every other word is not."""
+    documents, and every other word is not. Each row has a weight, as documents without
+    evidence are many and alike."""
     chain = model.chain()
     common = math.log(np.linalg.eigvals(model._step(0)).real.max())
     total = 0.0
-    for toxic, levels, gaps in rows:
+    for toxic, levels, gaps, weight in rows:
         score, before = 0.0, 0
         if toxic:
             for k, (level, gap) in enumerate(zip(levels, gaps)):
@@ -110,11 +113,11 @@ def _likelihood(model: ToxicityModel, rows: list[tuple[int, list[int], list[int]
                 score += model.emit[level] + (model.stay if before and not gap else model.enter)
                 before = 1
             score += model.leave if before and gaps[-1] else 0.0
-        total += score - marginals(chain, levels, gaps)[1] - common * (len(levels) + sum(gaps))
+        total += weight * (score - marginals(chain, levels, gaps)[1] - common * (len(levels) + sum(gaps)))
     return total / max(1, len(rows)) - 1e-3 * float(((model.parameters - ToxicityModel({}).parameters) ** 2).sum())
 
 
-def _fit_chain(model: ToxicityModel, rows: list[tuple[int, list[int], list[int]]], rounds: int = 40) -> ToxicityModel:
+def _fit_chain(model: ToxicityModel, rows: list[tuple[int, list[int], list[int], float]], rounds: int = 25) -> ToxicityModel:
     """Climb the likelihood by its numerical gradient, with a step size for each parameter."""
     at = model.parameters
     step, last = np.full(len(at), 0.3), np.zeros(len(at))
@@ -139,20 +142,43 @@ def _observed(text: str, level_of: Callable[[str], int]) -> tuple[list[int], lis
     return levels, [*gaps, gap]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, chain_docs: int = 400,
+def _one_of_each_copy(docs: DataFrame) -> DataFrame:
+    """Drop labelled documents that look like a copy of one with a smaller id.
+
+    Copies share most of their five-word shingles, and so the smallest hash under a salt. Words of a
+    passage copied a thousand times would otherwise count as evidence a thousand times.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salts = mix(np.arange(1, 5, dtype=np.uint64)) | np.uint64(1)
+        for whole in batches:
+            for batch in text_slices(whole, "text"):
+                sets = shingle_sets([(t or "").encode() for t in batch.column("text").to_pylist()], 5)
+                least = [(s[:, None] * salts).min(axis=0).astype(np.int64) if len(s) else np.zeros(4, np.int64) for s in sets]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.list_(pa.int64()))], [*batch.schema.names, "least"])
+
+    marked = stored(docs.mapInArrow(run, "id long, text string, label int, least array<long>"), "labelled")
+    copies = marked.select("id", F.posexplode("least")).groupBy("pos", "col").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = marked.select("id", F.posexplode("least")).join(copies, ["pos", "col"]).where("id > first").select("id").distinct()
+    return stored(marked.join(later, "id", "left_anti").drop("least"), "labelled")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, chain_docs: int = 3_000,
                  least_evidence: float = 20.0, max_features: int = 50_000, seed: int = 3) -> ToxicityModel:
     """Learn from documents (id, text) that ``labels`` (id, label 0/1) covers.
 
-    At most about ``max_docs`` labelled documents take part, chosen by a hash of the id. Words
+    At most about ``max_docs`` labelled documents take part, chosen by a hash of the id, and one of each
+    group of copies. Words
     and word beginnings that occur in more toxic documents than chance allows (likelihood
     ratio statistic of at least ``least_evidence``, the strongest ``max_features`` kept) label
-    the tokens of toxic documents; the chain is then fitted on up to ``chain_docs`` label
-    sequences. Without toxic labels the model has no evidence and finds nothing.
+    the tokens of toxic documents; the chain is then fitted on the label sequences of about
+    ``chain_docs`` documents. Without toxic labels the model has no evidence and finds nothing.
     """
     total = labels.count()
     bucket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000))
     share = lambda n: int(1_000_000 * min(1.0, n / max(1, total))) + 1
-    chosen = docs.join(labels.where(bucket < share(max_docs)), "id").select("id", "text", F.col("label").cast("int"))
+    chosen = _one_of_each_copy(docs.join(labels.where(bucket < share(max_docs)), "id").select("id", "text", F.col("label").cast("int")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: tuple[Counter, Counter] = (Counter(), Counter())
@@ -167,7 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, cha
 
     counts = chosen.mapInArrow(count, "feature string, clean long, toxic long").groupBy("feature").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-    both = labels.where(bucket < share(max_docs)).agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    both = chosen.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     n_clean, n_toxic = max(1, both[0]), max(1, both[1])
     prior = n_toxic / (n_clean + n_toxic)
     n = F.col("clean") + F.col("toxic")
@@ -187,9 +213,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, cha
                 batch.column("label"), *[pa.array([s[i] for s in seen], pa.list_(pa.int32())) for i in (0, 1)]],
                 ["label", "levels", "gaps"])
 
-    sample = docs.join(labels.where(bucket < share(chain_docs)), "id").select(F.col("label").cast("int"), "text")
+    sample = chosen.where(F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(1_000_000))
+                          < int(1e6 * chain_docs / (n_clean + n_toxic)) + 1).select("label", "text")
     rows = sample.mapInArrow(observe, "label int, levels array<int>, gaps array<int>").collect()
-    return _fit_chain(model, [(r["label"], r["levels"], r["gaps"]) for r in rows])
+    seen = [(r["label"], r["levels"], r["gaps"], 1.0) for r in rows if r["levels"]]
+    plain = [(r["label"], r["levels"], r["gaps"]) for r in rows if not r["levels"]]
+    shown = plain[::max(1, len(plain) // 50)]
+    return _fit_chain(model, seen[::max(1, len(seen) // 400)] + [(*r, len(plain) / len(shown) / max(1, len(seen) // 400)) for r in shown])
 
 
 def scorer(model: ToxicityModel) -> Callable[[str | None], tuple[float, list[dict]]]:
