@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones, the one with the smallest id."""
     found = jaccard.jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(found.hint("merge"), "doc_id", "left_anti").select(docs.columns)
     # A document stored twice under one id is a copy as well.
     first = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
     return kept.withColumn("__nth", first).where("__nth = 1 or doc_id is null").drop("__nth")

@@ -199,7 +199,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
                 # Another text under the same id is not the class that is asked for.
                 yield out.filter(pa.array([_signature(s) == s1 for s, s1 in zip(found, batch.column("s1").to_pylist())]))
 
-    texts = source.join(wanted, F.col("id") == F.col("node")).select("group", "members", "node", "s1", "text")
+    # The list of wanted texts grows with the corpus, so it is merged, not sent to every executor.
+    texts = source.join(wanted.hint("merge"), F.col("id") == F.col("node")).select("group", "members", "node", "s1", "text")
     members = stored(texts.mapInArrow(sets, "group long, members long, node long, shingles binary"), "members")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
