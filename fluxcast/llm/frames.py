@@ -16,8 +16,18 @@ from fluxcast.session import new_work_dir
 SLICE_BYTES = 4 << 20
 
 
+#: Rows per Arrow batch. Texts are long, and Spark's default of 10,000 rows can take a large part of a small executor.
+BATCH_ROWS = 1_000
+_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table (documents, labels, embeddings) below a folder or URI."""
+    """One corpus table (documents, labels, embeddings) below a folder or URI.
+
+    Sets smaller Arrow batches for the session unless it already has a size of its own; results do not depend on it.
+    """
+    if spark.conf.get(_ROWS_SETTING) == "10000":
+        spark.conf.set(_ROWS_SETTING, str(BATCH_ROWS))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -46,6 +56,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         held += size
     if len(sizes) > start:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

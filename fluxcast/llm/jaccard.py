@@ -67,8 +67,8 @@ def possible_pairs(sizes: np.ndarray, maps: np.ndarray, percent: int, arity: int
     for depth in range(len(levels) - 1, -1, -1):
         low, high, bits, extra = levels[depth]
         kept_i, kept_j = [], []
-        for at in range(0, len(i), 100_000):
-            a, b = i[at:at + 100_000], j[at:at + 100_000]
+        for at in range(0, len(i), 20_000):
+            a, b = i[at:at + 20_000], j[at:at + 20_000]
             near = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
             a, b = a[near], b[near]
             if depth:

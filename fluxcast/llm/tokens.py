@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fluxcast.llm.frames import text_slices
 
 #: Chunk counts that a Python worker remembers before it starts over.
-MEMO_SIZE = 400_000
+MEMO_SIZE = 150_000
 _CHUNK = re.compile(" +[^ ]*")
 
 

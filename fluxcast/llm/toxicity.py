@@ -21,7 +21,7 @@ from fluxcast.llm.words import mix
 STEMS = (4, 5, 6)
 #: Upper ends of the evidence levels (log-odds); a word's level is its observation in the chain.
 LEVELS = (2.0, 3.0, 4.0, 5.5)
-MEMO_SIZE = 400_000
+MEMO_SIZE = 150_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _WORD = re.compile(r"\S+")
 
