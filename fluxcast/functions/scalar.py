@@ -74,5 +74,23 @@ def floor_minute(ts: Column) -> Column:
 
 
 def sci2(c: str | Column) -> Column:
-    """C-style ``%.2e``: two decimals and a signed exponent of at least two digits."""
-    return F.format_string("%.2e", col_(c))
+    """C-style ``%.2e``: two decimals and a signed exponent of at least two digits.
+
+    C rounds the exact binary value; Java rounds the shortest decimal text up at a tie. The two
+    differ only where that text has exactly one more digit, a 5. There, the sign of
+    ``x * 10^k - digits`` decides, with the product's rounding error added back.
+    """
+    x = F.abs(col_(c).cast("double"))
+    longer = F.format_string("%.3e", x)
+    exponent = F.substring_index(longer, "e", -1).cast("int")
+    digits = F.translate(F.substring_index(longer, "e", 1), ".", "").cast("double")
+    tie = (digits % 10 == 5) & (longer.cast("double") == x) & exponent.between(-19, 3)
+    scale = F.pow(F.lit(10.0), (3 - exponent).cast("double"))
+    split = lambda v: v * 134217729.0 - (v * 134217729.0 - v)
+    product = x * scale
+    error = ((split(x) * split(scale) - product) + split(x) * (scale - split(scale)) + (x - split(x)) * split(scale)) \
+        + (x - split(x)) * (scale - split(scale))
+    side = (product - digits) + error
+    down = tie & ((side < 0) | ((side == 0) & (F.floor(digits / 10) % 2 == 0)))
+    cut = F.concat(F.when(col_(c) < 0, "-").otherwise(""), F.substring(longer, 1, 4), F.lit("e"), F.substring_index(longer, "e", -1))
+    return F.when(down, cut).otherwise(F.format_string("%.2e", col_(c)))

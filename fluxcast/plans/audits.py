@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluxcast.functions.scalar import (ELECTRON_BAD_BITS, XRSB_BAD_BITS, XRSB_OK_BIT, mask_value,
                                        minutes_between, nan_to_null, quality_masked, unit_scale)
-from fluxcast.operators.quantiles import approx_ranks, nearest_rank
+from fluxcast.operators.quantiles import nearest_rank
 from fluxcast.operators.series import (DAY, DEFAULT_BLOCK_ROWS, DETECTOR_MINUTES, IDX, PART,
                                        SeriesSpec, day_bucket, owned_rows, with_halo_blocks,
                                        with_row_index)
@@ -170,9 +170,12 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-detector summary of x with approximate quartiles (rank error well under 1%)."""
+    """Per-detector summary of x for series of any size.
+
+    The quartiles are the exact ones: a histogram of value ranges finds where they lie, so
+    they need no sort of a whole series and no approximation."""
     s = archive_series(spark, data_dir).select("detector_id", "x")
-    q = approx_ranks(s, ["detector_id"], "x", QUARTILES, QUARTILE_NAMES)
+    q = nearest_rank(s, ["detector_id"], "x", QUARTILES, QUARTILE_NAMES)
     return _moments(s).join(q, "detector_id", "left").select(
         "detector_id", "count", "null_count", "mean", "std", "min", *QUARTILE_NAMES, "max")
 

@@ -8,8 +8,6 @@ is built: windows count rows in time order, so gaps and off-minute rows stay.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +42,9 @@ def built_store(spark: SparkSession, data_dir: str) -> str:
 
     Callers must not modify it; jobs that append take their own copy (``store_copy``).
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir)
     root = _BUILT.get(key)
-    if root is None or not os.path.exists(os.path.join(root, "_SUCCESS")):
+    if root is None:
         root = run_backfill(spark, data_dir, new_work_dir(spark, "offline-store"))
         _BUILT[key] = root
     return root

@@ -18,7 +18,7 @@ from fluxcast.operators.metrics import (CLASSES, baseline_constant, metrics_repo
 from fluxcast.operators.splits import (assign_folds, assign_holdout, bounds_frame, cv_windows,
                                        holdout_window, time_range)
 from fluxcast.plans.backfill import built_store
-from fluxcast.session import new_work_dir
+from fluxcast.session import work_root
 from fluxcast.sources import stores
 
 STAND_IN = "roll_max_720"
@@ -177,21 +177,22 @@ def promotion_decision(challenger_rmsle: float, champion_rmsle: float | None) ->
     return promoted, (["latest", "production"] if promoted else ["latest"])
 
 
-def champion_challenger(spark: SparkSession, data_dir: str, has_champion: bool = True) -> DataFrame:
+def champion_challenger(spark: SparkSession, data_dir: str, has_champion: bool = True,
+                        registry: str | None = None) -> DataFrame:
     """Challenger (roll_max_720) against champion (roll_mean_720) on the same test rows;
-    the decision is appended to a versions table and the champion's metrics kept as
-    (metric, score) rows."""
+    the decision is appended to the ``decisions`` table of the model registry (by default the one in the
+    session's shared folder), and the champion's metrics are kept there as (metric, score) rows."""
     _, test = _stand_in(spark, data_dir)
     scores = test.agg(rmsle(F.col("y"), F.col("mu")).alias("challenger"),
                       rmsle(F.col("y"), F.col("roll_mean_720")).alias("champion")).first()
     champion = scores["champion"] if has_champion else None
     promoted, aliases = promotion_decision(scores["challenger"], champion)
-    work = new_work_dir(spark, "registry")
+    registry = registry or f"{work_root(spark)}/registry"
     decision = spark.createDataFrame(
         [(float(scores["challenger"]), champion, promoted, aliases)],
         "challenger_rmsle double, champion_rmsle double, promoted boolean, aliases array<string>")
-    decision.write.mode("append").parquet(f"{work}/versions")
+    decision.write.mode("append").parquet(f"{registry}/decisions")
     if has_champion:
         spark.createDataFrame([("rmsle", float(champion))], "metric string, score double") \
-            .write.mode("append").parquet(f"{work}/champion_metrics")
-    return spark.read.parquet(f"{work}/versions")
+            .write.mode("append").parquet(f"{registry}/champion_metrics")
+    return decision

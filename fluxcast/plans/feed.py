@@ -23,7 +23,7 @@ from fluxcast.operators.series import SeriesSpec
 from fluxcast.plans.backfill import built_store, store_copy
 from fluxcast.session import ensure_utc, new_work_dir
 from fluxcast.sources import stores
-from fluxcast.sources.feed import last_record_per_time, parse_time_tag, scan_pulls, usable_records
+from fluxcast.sources.feed import last_record_per_time, parse_time_tag, scan_pulls, usable_pulls, usable_records
 from fluxcast.sources.tables import read_table
 
 PULL_SPEC = SeriesSpec(keys=("pull_id", "detector_id"))
@@ -123,12 +123,12 @@ def _prepare(spark: SparkSession, records: DataFrame, store_root: str):
     return new_all, new, bounds
 
 
-def apply_pulls(spark: SparkSession, records: DataFrame, store_root: str, online_root: str,
-                params: FeatureParams = P) -> tuple[DataFrame, DataFrame]:
-    """Apply usable records of at most one pull per detector to both stores.
+def derive_pulls(spark: SparkSession, records: DataFrame, store_root: str,
+                 params: FeatureParams = P) -> tuple[DataFrame, DataFrame]:
+    """What usable records of at most one pull per detector add to the stores as they are now.
 
-    Returns (complete appended rows with year and month, snapshot rows written). A batch
-    with nothing new writes nothing.
+    Returns (complete rows with year and month, snapshot rows with pull_id); both are empty if
+    nothing is new. Changes neither store.
     """
     _, new, bounds = _prepare(spark, records, store_root)
     bounds = bounds.checkpoint(eager=True)
@@ -137,18 +137,30 @@ def apply_pulls(spark: SparkSession, records: DataFrame, store_root: str, online
         return empty, empty.drop("year", "month").withColumn("pull_id", F.lit(None).cast("long"))
     history = history_rows(spark, store_root, bounds)
     feats = featurise_pulls(history, new, bounds, params).checkpoint(eager=True)
-    snapshot = stores.latest_rows(feats, keys=("detector_id",))
-    stores.write_online(snapshot.drop("pull_id"), online_root)
     rows = complete_rows(feats.drop("pull_id")).select(
         "*", *[c.alias(n) for n, c in calendar_parts("time").items()])
-    stores.append_offline(spark, rows, store_root)
+    return rows, stores.latest_rows(feats, keys=("detector_id",))
+
+
+def store_pulls(spark: SparkSession, rows: DataFrame, snapshot: DataFrame, store_root: str, online_root: str) -> None:
+    """Write derived rows and snapshots; a repeat changes nothing, and empty input writes nothing."""
+    if not snapshot.isEmpty():
+        stores.write_online(snapshot.drop("pull_id"), online_root)
+        stores.append_offline(spark, rows, store_root)
+
+
+def apply_pulls(spark: SparkSession, records: DataFrame, store_root: str, online_root: str,
+                params: FeatureParams = P) -> tuple[DataFrame, DataFrame]:
+    """Apply usable records of at most one pull per detector to both stores; returns what
+    derive_pulls found."""
+    rows, snapshot = derive_pulls(spark, records, store_root, params)
+    store_pulls(spark, rows, snapshot, store_root, online_root)
     return rows, snapshot
 
 
-def latest_usable_pull(records: DataFrame) -> DataFrame:
+def latest_usable_pull(records: DataFrame, usable: DataFrame) -> DataFrame:
     """Records of each detector's latest usable pull (pulled_at, ties greater pull_id)."""
-    pulls = records.select("detector_id", "pull_id", "pulled_at").distinct()
-    pick = pulls.groupBy("detector_id").agg(F.max(F.struct("pulled_at", "pull_id")).alias("_p")) \
+    pick = usable.groupBy("detector_id").agg(F.max(F.struct("pulled_at", "pull_id")).alias("_p")) \
         .select(F.col("_p.pull_id").alias("pull_id"))
     return records.join(pick, "pull_id", "left_semi")
 
@@ -159,7 +171,7 @@ def incremental_update(spark: SparkSession, pulls: DataFrame, store_root: str, o
     records, quarantine = usable_records(pulls)
     if quarantine_root:
         quarantine.write.mode("append").parquet(quarantine_root)
-    rows, _ = apply_pulls(spark, latest_usable_pull(records), store_root, online_root)
+    rows, _ = apply_pulls(spark, latest_usable_pull(records, usable_pulls(pulls, quarantine)), store_root, online_root)
     return rows
 
 
@@ -209,12 +221,17 @@ def trim_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_batch_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable pull: how many distinct new record times it carries, and whether it has work."""
     root = built_store(spark, data_dir)
-    records, _ = usable_records(_pulls(spark, data_dir))
-    latest = stores.latest_stored_times(spark, root)
-    flagged = records.join(latest, "detector_id", "left").withColumn(
-        "_new", F.when(F.col("latest_time").isNull() | (F.col("time") > F.col("latest_time")), F.col("time")))
-    return flagged.groupBy("pull_id", "detector_id").agg(
-        F.count_distinct("_new").alias("new_rows")).withColumn("has_work", F.col("new_rows") > 0)
+    pulls = _pulls(spark, data_dir)
+    records, quarantine = usable_records(pulls)
+    return pull_work(usable_pulls(pulls, quarantine), records, stores.latest_stored_times(spark, root))
+
+
+def pull_work(usable: DataFrame, records: DataFrame, latest: DataFrame) -> DataFrame:
+    """New record times of each usable pull; one without long-band records has none."""
+    new = new_records(records, latest).groupBy("pull_id").agg(F.count_distinct("time").alias("new_rows"))
+    return usable.join(new, "pull_id", "left").select(
+        "pull_id", "detector_id", F.coalesce("new_rows", F.lit(0)).alias("new_rows")).withColumn(
+        "has_work", F.col("new_rows") > 0)
 
 
 def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +258,9 @@ def online_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_store_expiry(spark: SparkSession, data_dir: str, as_of=None, max_age_days: int = 3) -> DataFrame:
     """Snapshots still visible ``max_age_days`` after writing, writes stood in by the
     successful pulls (one snapshot write per pull, at its pull time)."""
-    writes = _pulls(spark, data_dir).filter(F.col("http_status") == 200).select(
+    pulls = _pulls(spark, data_dir)
+    as_of = as_of or pulls.agg(F.max("pulled_at")).first()[0]
+    writes = pulls.filter(F.col("http_status") == 200).select(
         "detector_id", "pull_id", F.col("pulled_at").alias("written_at"))
     return stores.visible_snapshots(writes, as_of, max_age_days)
 

@@ -32,8 +32,9 @@ def parse_time_tag(tag: str | Column) -> Column:
 
 
 def _is_object_array(payload: Column) -> Column:
-    """True for a body whose top level is a JSON array and whose elements are all objects."""
-    kinds = F.from_json(payload, T.ArrayType(T.StringType()))
+    """True for a body that is one JSON array of objects and nothing after it."""
+    whole = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    kinds = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     trimmed = F.ltrim(payload)
     return trimmed.startswith("[") & kinds.isNotNull() & F.forall(
         kinds, lambda e: F.ltrim(e).startswith("{"))
@@ -81,6 +82,14 @@ def usable_records(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine.unionByName(tag_quarantine)
 
 
+def usable_pulls(pulls: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Successful pulls that were not quarantined, also those without long-band records:
+    (pull_id, detector_id, pulled_at), once each."""
+    ok = pulls.filter((F.col("http_status") == 200) & F.col("payload").isNotNull())
+    return ok.select("pull_id", "detector_id", "pulled_at").distinct().join(
+        quarantine.select("pull_id"), "pull_id", "left_anti")
+
+
 def last_record_per_time(records: DataFrame, keys=("pull_id", "detector_id")) -> DataFrame:
     """One record per key and time: the one latest in its pull (greatest pos)."""
     keys = list(keys)

@@ -8,13 +8,12 @@ snapshot write replaces only the partitions of the detectors it carries.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fluxcast.operators.features import MINUTE_FEATURES
+from fluxcast.sources.tables import read_if_present
 
 KEY = ["detector_id", "time"]
 PARTITIONS = ["year", "month"]
@@ -38,15 +37,9 @@ ONLINE_SCHEMA = T.StructType([
 ])
 
 
-def _exists(root: str) -> bool:
-    return os.path.isdir(root) and any(not n.startswith((".", "_")) for n in os.listdir(root))
-
-
 def read_offline(spark: SparkSession, root: str) -> DataFrame:
     """The whole offline store; year and month come from the folder names."""
-    if not _exists(root):
-        return spark.createDataFrame([], OFFLINE_SCHEMA)
-    return spark.read.schema(OFFLINE_SCHEMA).parquet(root).select(*OFFLINE_COLUMNS)
+    return read_if_present(spark, root, OFFLINE_SCHEMA).select(*OFFLINE_COLUMNS)
 
 
 def write_offline(rows: DataFrame, root: str) -> None:
@@ -63,12 +56,18 @@ def write_offline(rows: DataFrame, root: str) -> None:
 def append_offline(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Append the rows of ``batch`` whose (detector_id, time) is not stored yet.
 
-    The anti-join carries year and month so that only the batch's months are scanned
-    (dynamic partition pruning). The new rows are checkpointed before the append, so the
-    read of the store finishes before the store changes. Returns the appended rows.
+    The batch's first and last month limit the scan of the store. The new rows are
+    checkpointed before the append, so the read of the store finishes before the store
+    changes. Returns the appended rows.
     """
-    stored = read_offline(spark, root).select(*KEY, *PARTITIONS)
-    fresh = batch.select(*OFFLINE_COLUMNS).join(stored, [*KEY, *PARTITIONS], "left_anti")
+    batch = batch.select(*OFFLINE_COLUMNS).checkpoint(eager=True)
+    month = F.col("year") * 12 + F.col("month")
+    first, last = batch.agg(F.min(month), F.max(month)).first()
+    if first is None:
+        return batch
+    years = F.col("year").between((first - 1) // 12, (last - 1) // 12)
+    stored = read_offline(spark, root).filter(years & month.between(first, last)).select(*KEY, *PARTITIONS)
+    fresh = batch.join(stored, [*KEY, *PARTITIONS], "left_anti")
     fresh = fresh.checkpoint(eager=True)
     if not fresh.isEmpty():
         fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
@@ -82,9 +81,7 @@ def latest_stored_times(spark: SparkSession, root: str) -> DataFrame:
 
 def read_online(spark: SparkSession, root: str) -> DataFrame:
     """Current snapshots: what was last written for each detector."""
-    if not _exists(root):
-        return spark.createDataFrame([], ONLINE_SCHEMA).select("detector_id", *FEATURE_COLUMNS[1:], "written_at")
-    return spark.read.schema(ONLINE_SCHEMA).parquet(root).select(
+    return read_if_present(spark, root, ONLINE_SCHEMA).select(
         "detector_id", *FEATURE_COLUMNS[1:], "written_at")
 
 
