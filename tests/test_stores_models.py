@@ -116,3 +116,14 @@ def test_one_round_is_a_newton_step(spark):
     for node, side in ((1, left), (2, ~left)):
         expected = -g[side].sum() / (h[side].sum() + 0.5)
         assert math.isclose(tree.leaves[node], expected, rel_tol=1e-9)
+
+
+def test_forecast_beats_a_constant_on_the_tables(spark, sf001):
+    from fluxcast.operators.metrics import baseline_constant
+    from fluxcast.plans import training
+
+    train, test, _ = training.holdout_design(spark, sf001)
+    constant = baseline_constant(train.select(F.col("max_24h_la").alias("y")))
+    scored = training.tweedie_boosting(spark, sf001).join(test.select("detector_id", "time", "max_24h_la"), ["detector_id", "time"])
+    model, base = scored.agg(rmsle(F.col("max_24h_la"), F.col("pred")), rmsle(F.col("max_24h_la"), F.lit(constant))).first()
+    assert model < base, (model, base)
