@@ -12,23 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalar import calendar_parts
-from fluxcast.operators.features import complete_rows
-from fluxcast.operators.series import DEFAULT_BLOCK_ROWS
-from fluxcast.plans.archive_series import feature_set
-from fluxcast.session import new_work_dir
+from fluxcast.operators.features import complete_rows, feature_set
+from fluxcast.operators.series import DEFAULT_BLOCK_ROWS, series_frame
+from fluxcast.session import ensure_utc, new_work_dir
 from fluxcast.sources import stores
+from fluxcast.sources.tables import read_table
 
 # Store folders already built in this session, by input folder: later jobs that only read
 # the store reuse them instead of recomputing the backfill.
 _BUILT: dict[tuple[str, str], str] = {}
 
 
-def backfill_rows(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Complete labelled feature rows of every detector, with year and month."""
-    rows = complete_rows(feature_set(spark, data_dir, block_rows=block_rows))
+def labelled_rows(readings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Complete labelled feature rows of every detector in ``readings``, with year and month."""
+    rows = complete_rows(feature_set(series_frame(readings), block_rows=block_rows))
     return rows.select("*", *[c.alias(n) for n, c in calendar_parts("time").items()])
 
 
+def backfill_rows(spark: SparkSession, data_dir: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The labelled rows of the whole archive."""
+    ensure_utc(spark)
+    return labelled_rows(read_table(spark, data_dir, "flux_readings"), block_rows)
+
+
 def run_backfill(spark: SparkSession, data_dir: str, store_root: str,
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> str:
     """Compute and write the offline store at ``store_root``; a rerun replaces only the
