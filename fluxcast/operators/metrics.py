@@ -69,7 +69,7 @@ def tweedie_nloglik(y: Column, mu: Column, p: float) -> Column:
 def metrics_report(scored: DataFrame, baseline: float, power: float | None = None, prefix: str = "",
                    group: Sequence[str] = (), y: str = "y", mu: str = "mu") -> DataFrame:
     """RMSLE, baseline RMSLE, M and X precision/recall/F1 and (given a power) Tweedie D²,
-    as one prefixed row per group."""
+    as one prefixed row per group. D² is null where all labels are equal."""
     yc, mc = F.col(y), F.col(mu)
     group = list(group)
     aggs = [rmsle(yc, mc).alias(f"{prefix}rmsle"),
@@ -87,11 +87,11 @@ def metrics_report(scored: DataFrame, baseline: float, power: float | None = Non
         ok = F.coalesce((yc >= 0) & (mc > 0), F.lit(False))
         dev = _checked(ok, tweedie_unit_deviance(yc, mc, power), "tweedie deviance needs y >= 0 and mu > 0")
         dev0 = tweedie_unit_deviance(yc, F.col("_ybar"), power)
-        out = base.groupBy(*group).agg(*aggs, (1 - F.sum(dev) / F.sum(dev0)).alias(f"{prefix}tweedie_deviance"))
+        out = base.groupBy(*group).agg(*aggs, (1 - F.try_divide(F.sum(dev), F.sum(dev0))).alias(f"{prefix}tweedie_deviance"))
         return out
     ybar = means.first()["_ybar"]
     num, den = d2_sums(yc, mc, ybar, power)
-    return scored.agg(*aggs, (1 - num / den).alias(f"{prefix}tweedie_deviance"))
+    return scored.agg(*aggs, (1 - F.try_divide(num, den)).alias(f"{prefix}tweedie_deviance"))
 
 
 METRIC_NAMES = ["rmsle", "rmsle_baseline", "f1_m_class", "recall_m_class", "precision_m_class",

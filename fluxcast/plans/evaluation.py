@@ -96,7 +96,7 @@ def tweedie_d2(spark: SparkSession, data_dir: str, power: float = 1.5) -> DataFr
     _, test = _stand_in(spark, data_dir)
     ybar = test.agg(F.avg("y")).first()[0]
     num, den = d2_sums(F.col("y"), F.col("mu"), ybar, power)
-    return test.agg(F.lit(power).alias("power"), (1 - num / den).alias("d2"))
+    return test.agg(F.lit(power).alias("power"), (1 - F.try_divide(num, den)).alias("d2"))
 
 
 def metrics_report_query(spark: SparkSession, data_dir: str, power: float | None = 1.5) -> DataFrame:

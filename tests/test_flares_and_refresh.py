@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fluxcast.operators.features import MODEL_INPUTS
+from fluxcast.operators.metrics import metrics_report
 from fluxcast.plans import backfill, drift, flares, refresh
 from fluxcast.session import new_work_dir
 from fluxcast.sources import stores
@@ -117,3 +118,8 @@ def test_a_month_without_rows_is_emptied(spark):
     changes = refresh.store_changes(refresh.refresh_store(spark, masked, readings.select("detector_id").distinct(), root))
     assert {r.change for r in changes.select("change").distinct().collect()} == {"removed"}
     assert stores.read_offline(spark, root).isEmpty()
+
+
+def test_report_on_equal_labels_has_no_deviance_share(spark):
+    report = metrics_report(spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "y double, mu double"), 1.0, 1.5).first()
+    assert report["tweedie_deviance"] is None and report["rmsle_baseline"] == 0
