@@ -31,14 +31,21 @@ def local_components(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         labels = new
 
 
+def reference_points(count: int, size: int) -> np.ndarray:
+    """``count`` unit vectors of ``size`` values in uniformly random directions, the same on every call."""
+    points = np.random.default_rng(size).normal(size=(count, size))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def near_duplicates(vectors: DataFrame, threshold: float = 0.93, nearest: int = 8, least_shared: int = 2,
                     max_pivots: int = 32_768, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine is at least ``threshold``, and group them.
 
-    Equal vectors are first collapsed. About as many reference vectors as the square root of the table's
-    size (at most ``max_pivots``) are drawn by a hash of the id; every vector is described by
-    its ``nearest`` ones in order. Inverted lists by label and reference point bring together
+    Equal vectors are first collapsed. About as many reference points as the square root of the table's
+    size (at most ``max_pivots``) are spread at random over all directions; every vector is described by
+    its ``nearest`` ones. As the points do not follow the rows, the chance that two vectors share some
+    depends on their cosine alone, also inside a large group of near copies. Inverted lists by label and reference point bring together
     vectors that name the same one; those that share at least ``least_shared`` are compared
     exactly, in the list of their first shared point only. Long lists are compared block by block, and each
     run returns counts and one link per vector, never its pairs.
@@ -55,12 +62,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, nearest: int =
         F.min("id").alias("node"), F.count("*").alias("weight")), "vectors")
     total = groups.count()
     n_pivots = min(max_pivots, max(32, 1 << round(math.log2(max(1, total)) / 2)))
-    drawn = groups.select("node", "v").orderBy(F.xxhash64("node"), "node").limit(n_pivots).collect()
-    lengths = {len(r["v"]) for r in drawn}
-    by_length = {n: np.array([r["v"] for r in drawn if len(r["v"]) == n]) for n in lengths}
-    by_length = {n: p / np.linalg.norm(p, axis=1, keepdims=True) for n, p in by_length.items()}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_length: dict[int, np.ndarray] = {}
         for batch in batches:
             sizes = np.array([len(v) for v in batch.column("v").to_pylist()])
             for size in np.unique(sizes):
@@ -68,8 +72,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, nearest: int =
                 x = np.stack(part.column("v").to_pylist()).astype("f8")
                 x /= np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
-                points = by_length.get(int(size))
-                order = np.zeros((len(x), 1), "i4") if points is None else np.argsort(-(x @ points.T), axis=1)[:, :nearest].astype("i4")
+                if size not in by_length:
+                    by_length[size] = reference_points(n_pivots, int(size))
+                order = np.argpartition(-(x @ by_length[size].T), min(nearest, n_pivots) - 1, axis=1)[:, :nearest].astype("i4")
                 yield pa.RecordBatch.from_arrays(
                     [part.column("label"), part.column("node"), part.column("weight"),
                      pa.array(list(order), pa.list_(pa.int32())), pa.array([r.tobytes() for r in x], pa.binary())],
@@ -77,10 +82,10 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, nearest: int =
 
     kind = dict(groups.dtypes)["label"]
     described = stored(groups.mapInArrow(describe, f"label {kind}, node long, weight long, near array<int>, unit binary"), "described")
-    posted = described.select("label", F.explode("near").alias("pivot"), "node")
-    lists = posted.groupBy("label", "pivot").agg(F.count("*").alias("n")).where("n > 1")
-    members = described.withColumn("pivot", F.explode("near")).join(lists, ["label", "pivot"]).withColumn(
-        "list", F.xxhash64("label", "pivot"))
+    # Vectors of different lengths never meet in one list.
+    posted = described.withColumn("size", F.octet_length("unit")).withColumn("pivot", F.explode("near"))
+    lists = posted.groupBy("label", "size", "pivot").agg(F.count("*").alias("n")).where("n > 1")
+    members = posted.join(lists, ["label", "size", "pivot"]).withColumn("list", F.xxhash64("label", "size", "pivot"))
     runs = in_blocks(members, "list", "n", "node", RUN_ROWS).select("run", "block", "pivot", "node", "weight", "near", "unit")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

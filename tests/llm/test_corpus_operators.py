@@ -96,6 +96,20 @@ def test_vector_links_match_brute_force(spark):
     assert pivots.near_duplicates(table.limit(0)).isEmpty()
 
 
+def test_near_copies_of_one_vector_all_link(spark):
+    random = np.random.default_rng(3)
+    centre, noise = random.normal(size=64), random.normal(size=(4000, 64))
+    vectors = centre / np.linalg.norm(centre) + 0.24 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    # A second group with shorter vectors under the same label.
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)] + [(5000 + i, [1.0, i / 1000], 1) for i in range(20)]
+    got = {r.vec_id: r for r in pivots.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert 0.98 * true <= sum(got[i].n_links for i in range(4000)) <= true
+    assert {got[i].component_id for i in range(4000)} == {0}
+    assert all((got[5000 + i].n_links, got[5000 + i].component_id) == (19, 5000) for i in range(20))
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
