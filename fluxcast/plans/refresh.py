@@ -74,33 +74,36 @@ def store_changes(differing: DataFrame) -> DataFrame:
 def agreement(spark: SparkSession, readings: DataFrame, split_at=None, rel: float = 1e-9) -> DataFrame:
     """Compare one backfill of each series with a backfill of its start that is fed the rest.
 
-    ``split_at`` parts start and rest, by default seven days before the newest reading. Per detector with rows after
-    the part that both share: rows equal within ``rel``, rows that differ, and rows that only one way gives. Feeding works
-    on a minute grid, so series with gaps, off-minute rows or long masked stretches may differ; others must not.
+    ``split_at`` parts start and rest, by default seven days before each detector's own newest reading. One row per
+    detector, for the time after the part that both share: rows equal within ``rel``, rows that differ, and rows that only
+    one way gives. A series whose start gives no complete row is fed whole; one too short for any complete row has zeros.
+    Feeding works on a minute grid, so series with gaps, off-minute rows or long masked stretches may differ; others must not.
     """
-    if split_at is None:
-        split_at = readings.agg(F.max("time") - F.expr("INTERVAL 7 DAYS")).first()[0]
-    early = F.col("time") < F.lit(split_at).cast("timestamp")
+    split = F.max("time") - F.expr("INTERVAL 7 DAYS") if split_at is None else F.lit(split_at).cast("timestamp")
+    splits = readings.filter("detector_id is not null").groupBy("detector_id").agg(split.alias("split_at")).checkpoint(eager=True)
+    early = readings.join(splits, "detector_id").filter(F.col("time") < F.col("split_at")).select(readings.columns)
     root = new_work_dir(spark, "offline-store")
-    stores.write_offline(labelled_rows(readings.filter(early)), root)
-    latest = stores.latest_stored_times(spark, root).checkpoint(eager=True)
+    stores.write_offline(labelled_rows(early), root)
+    latest = splits.select("detector_id").join(stores.latest_stored_times(spark, root), "detector_id", "left").checkpoint(eager=True)
+    after = F.col("latest_time").isNull() | (F.col("time") > F.col("latest_time"))
     value = mask_value("x", F.col("masked"))
-    rest = series_frame(readings, DETECTOR_MINUTES).join(latest, "detector_id").filter(F.col("time") > F.col("latest_time"))
+    rest = series_frame(readings, DETECTOR_MINUTES).join(latest, "detector_id").filter(after)
     # Each detector's rest arrives as one pull.
     records = rest.select(F.col("detector_id").alias("pull_id"), "detector_id", "time", F.lit(0).alias("pos"), value.alias("xrsb_flux"))
     fed, _ = derive_pulls(spark, records, root)
-    whole = labelled_rows(readings).join(latest, "detector_id").filter(F.col("time") > F.col("latest_time"))
+    whole = labelled_rows(readings).join(latest, "detector_id").filter(after)
     values = stores.FEATURE_COLUMNS[2:]
     side = lambda rows, name: rows.select(*KEY, F.array(*[F.col(c).cast("double") for c in values]).alias(name))
     near = lambda a, b: F.abs(a - b) <= rel * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
     same = F.forall(F.zip_with("fed", "whole", near), lambda ok: ok)
     both = side(fed, "fed").join(side(whole, "whole"), KEY, "full_outer")
-    return both.groupBy("detector_id").agg(
+    counts = both.groupBy("detector_id").agg(
         F.count_if(same).alias("equal_rows"), F.count_if(~same).alias("different_rows"),
         F.count_if(F.col("whole").isNull()).alias("only_fed"), F.count_if(F.col("fed").isNull()).alias("only_backfill"))
+    return splits.select("detector_id").join(counts, "detector_id", "left").fillna(0, counts.columns[1:])
 
 
 def backfill_incremental_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per detector, whether feeding the archive's last week to the store gives what one backfill gives."""
+    """Per detector, whether feeding the last week of its series to the store gives what one backfill gives."""
     ensure_utc(spark)
     return agreement(spark, read_table(spark, data_dir, "flux_readings"))

@@ -110,6 +110,16 @@ def test_feeding_a_series_gives_what_one_backfill_gives(spark):
     assert [tuple(r) for r in found] == [(1, 3 * 1440, 0, 0, 0)]
 
 
+def test_every_series_is_compared_up_to_its_own_end(spark):
+    series = _gap_free(spark, 11).drop("detector_id")
+    # Made-up detectors: one ends a month before the first, one is five days long, one a hundred minutes.
+    whole = lambda n, rows: rows.withColumn("detector_id", F.lit(n).cast("long")).select(FLUX_READINGS.fieldNames())
+    readings = whole(1, series).union(whole(2, series.withColumn("time", F.col("time") - F.expr("INTERVAL 30 DAYS")))).union(
+        whole(3, series.filter(F.col("time") < F.lit(at(5 * 1440))))).union(whole(4, series.filter(F.col("time") < F.lit(at(100)))))
+    found = refresh.agreement(spark, readings).orderBy("detector_id").collect()
+    assert [tuple(r) for r in found] == [(1, 7 * 1440 + 1, 0, 0, 0), (2, 7 * 1440 + 1, 0, 0, 0), (3, 3 * 1440, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
 def test_a_month_without_rows_is_emptied(spark):
     readings = _gap_free(spark, 4)
     root = new_work_dir(spark, "emptied")
