@@ -36,6 +36,8 @@ _ENDS = "com|org|net|edu|gov|info|biz|io|ai|app|dev|eu|uk|us|ca|de|fr|es|it|nl|c
 _SPELLED_AT = re.compile(rf"(?<=[A-Za-z0-9]){_AT}(?=[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*{_DOT}(?:{_ENDS})\b)"
                          r"|(?<=[A-Za-z0-9])\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*(?=[A-Za-z0-9-]+\.[A-Za-z]{2})", re.I)
 _SPELLED_DOT = re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I)
+#: Without one of these, or the word "dot", neither of the two patterns above can match.
+_BRACKETED = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -76,9 +78,8 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
             out.append((m.start(), m.end(), plain if plain != m[0] else unicodedata.normalize("NFKC", m[0])
                         if m[0] >= "！" else str(unicodedata.digit(m[0]))))
     low = text.lower()
-    if "dot" in low or "at)" in low or "at]" in low or "@" in low:
+    if "dot" in low or _BRACKETED.search(text):
         out += [(m.start(), m.end(), "@") for m in _SPELLED_AT.finditer(text)]
-    if "dot" in low or "(.)" in low or "[.]" in low:
         out += [(m.start(), m.end(), ".") for m in _SPELLED_DOT.finditer(text)]
     if sum(d in low for d in _DIGITS) >= 2:
         for run in _SPOKEN.finditer(text):

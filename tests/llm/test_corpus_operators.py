@@ -138,6 +138,17 @@ def test_disguised_identifiers_map_back(text, expected):
     assert [text[s:e] for s, _, e in pii.disguised_spans(text)] == expected
 
 
+@pytest.mark.parametrize("left,right", ["()", "[]", "{}", "<>"])
+@pytest.mark.parametrize("space", ["", " "])
+def test_bracketed_signs_need_no_other_words(left, right, space):
+    # Disguised addresses made up for the test.
+    inside = lambda sign: f"{left}{space}{sign}{space}{right}"
+    for text in (f"anna {inside('at')} example.com", f"anna {inside('@')} example.com", f"anna at example {inside('.')} com",
+                 f"anna {inside('at')} example {inside('dot')} com"):
+        assert pii.mask_text(f"to {text}, please") == "to [EMAIL], please", text
+    assert pii.mask_text("host 10{0}0{0}0{0}1".format(f" {inside('.')} ")) == "host [IP]"
+
+
 def test_masking_keeps_other_columns(spark, odd_docs, no_docs):
     assert pii.mask_pii(odd_docs).schema == odd_docs.schema
     assert pii.mask_pii(odd_docs).exceptAll(odd_docs).isEmpty()
