@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -26,9 +26,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOOKALIKES = str.maketrans("аеорсухіјѕԁһАВЕКМНОРСТУХІЈЅοαεικνρτυχΑΒΕΖΗΙΚΜΝΟΡΤΥΧ․。。∙＠",
                             "aeopcyxijsdhABEKMHOPCTYXIJSoaeiknptuxABEZHIKMNOPTYX....@")
 _DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_FOREIGN = re.compile("[" + "".join(map(chr, _LOOKALIKES)) + "٠-٩۰-۹०-९！-～]")
-_SPOKEN = re.compile(rf"\b(?:plus[ -]+)?(?:(?:{'|'.join(_DIGITS)}|oh)\b[ .,()-]*){{4,}}", re.I)
-_SPOKEN_WORD = re.compile(rf"\b({'|'.join(_DIGITS)}|oh|plus)\b", re.I)
+#: Each of them, full-width signs and other scripts' digits as the one character that it stands for.
+_PLAIN = ({c: unicodedata.normalize("NFKC", chr(c)) for c in range(ord("！"), ord("～") + 1)}
+          | {ord(c): str(unicodedata.digit(c)) for c in "٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹०१२३४५६७८९"} | _LOOKALIKES)
+_FOREIGN = re.compile("[" + "".join(map(chr, _PLAIN)) + "]")
+_DIGIT_WORD = rf"(?:{'|'.join(_DIGITS)}|oh)\b"
+#: A spelled digit with the gap before the next one, or a "plus" before a number.
+_SPOKEN = re.compile(rf"\b(?:({'|'.join(_DIGITS)}|oh)\b(?:[ -]+(?={_DIGIT_WORD}))?|plus[ -]+(?=[0-9]|{_DIGIT_WORD}))", re.I | re.A)
 _AT = r"(?:\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+|\s*@\s*)"
 _DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
 #: Ends of host names that tell a spelled address from prose about dots.
@@ -69,44 +73,33 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _rewrites(text: str) -> list[tuple[int, int, str]]:
-    """Disguised parts as (start, end, plain form), without overlaps, in order."""
-    out = []
-    if not text.isascii():
-        for m in _FOREIGN.finditer(text):
-            plain = m[0].translate(_LOOKALIKES)
-            out.append((m.start(), m.end(), plain if plain != m[0] else unicodedata.normalize("NFKC", m[0])
-                        if m[0] >= "！" else str(unicodedata.digit(m[0]))))
+def _spoken_digits(text: str) -> list[tuple[int, int, str]]:
+    """Spelled digits as (start, end, figure), in order; neighbours close up to one number."""
     low = text.lower()
-    if "dot" in low or _BRACKETED.search(text):
-        out += [(m.start(), m.end(), "@") for m in _SPELLED_AT.finditer(text)]
-        out += [(m.start(), m.end(), ".") for m in _SPELLED_DOT.finditer(text)]
-    if sum(d in low for d in _DIGITS) >= 2:
-        for run in _SPOKEN.finditer(text):
-            for m in _SPOKEN_WORD.finditer(text, run.start(), run.end()):
-                word = m[0].lower()
-                out.append((m.start(), m.end(), "+" if word == "plus" else str(_DIGITS.index(word) if word != "oh" else 0)))
-            if text[run.start():run.start() + 4].lower() == "plus":
-                first = _SPOKEN_WORD.search(text, run.start() + 4)
-                out.append((run.start() + 4, first.start(), ""))
+    if not any(word in low for word in (*_DIGITS, "oh", "plus")):
+        return []
+    figure = lambda word: "+" if word is None else "0" if word.lower() == "oh" else str(_DIGITS.index(word.lower()))
+    return [(m.start(), m.end(), figure(m[1])) for m in _SPOKEN.finditer(text)]
+
+
+def _spelled_signs(text: str) -> list[tuple[int, int, str]]:
+    """Written-out or bracketed "at" and "dot" as (start, end, sign), without overlaps, in order."""
+    if "dot" not in text.lower() and not _BRACKETED.search(text):
+        return []
     kept, free = [], 0
-    for start, end, plain in sorted(out):
+    for start, end, plain in sorted([(m.start(), m.end(), "@") for m in _SPELLED_AT.finditer(text)]
+                                    + [(m.start(), m.end(), ".") for m in _SPELLED_DOT.finditer(text)]):
         if start >= free:
             kept.append((start, end, plain))
             free = end
     return kept
 
 
-def disguised_spans(text: str) -> list[tuple[int, int, int]]:
-    """Identifiers that only show once look-alike characters, spelled digits and written-out
-    "at" and "dot" are rewritten, as spans of the source text.
+def _rewritten(text: str, steps: list[tuple[int, int, str]]) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+    """The text with each (start, end, plain form) put in, and a function that maps its spans back.
 
-    The rewriting keeps a list of its steps; a span of the rewritten text maps back to the
-    source characters that its first and last characters came from.
+    A span maps to the characters that its first and last characters came from.
     """
-    steps = _rewrites(text)
-    if not steps:
-        return []
     parts, origins, at = [], [], 0
     for start, end, plain in [*steps, (len(text), len(text), "")]:
         parts += [text[at:start], plain]
@@ -114,15 +107,32 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
         at = end
     begins = [0, *accumulate(map(len, parts))]
 
-    def source(i: int, last: bool) -> tuple[int, int]:
+    def source(i: int, last: bool) -> int:
         k = bisect_right(begins, i) - 1
         start, end, changed = origins[k]
-        return k, (end if last else start) if changed else start + i - begins[k] + last
+        return (end if last else start) if changed else start + i - begins[k] + last
+
+    return "".join(parts), lambda start, end: (source(start, False), source(end - 1, True))
 
+
+def disguised_spans(text: str) -> list[tuple[int, int, int]]:
+    """Identifiers that only show once look-alike characters, then spelled digits, then written-out
+    "at" and "dot" are rewritten, as spans of the source text.
+
+    Each rewriting works on the result of the one before, so that disguises may be combined.
+    """
+    plain = text if text.isascii() or not _FOREIGN.search(text) else text.translate(_PLAIN)
+    ways_back = []
+    for find in (_spoken_digits, _spelled_signs):
+        if steps := find(plain):
+            plain, back = _rewritten(plain, steps)
+            ways_back.append(back)
     out = []
-    for start, kind, end in plain_spans("".join(parts)):
-        (first, a), (last, b) = source(start, False), source(end - 1, True)
-        if any(origins[k][2] and parts[k] for k in range(first, last + 1)):
+    for start, kind, end in plain_spans(plain) if plain != text else ():
+        a, b = start, end
+        for back in reversed(ways_back):
+            a, b = back(a, b)
+        if text[a:b] != plain[start:end]:
             out.append((a, kind, b))
     return out
 

@@ -149,6 +149,16 @@ def test_bracketed_signs_need_no_other_words(left, right, space):
     assert pii.mask_text("host 10{0}0{0}0{0}1".format(f" {inside('.')} ")) == "host [IP]"
 
 
+@pytest.mark.parametrize("text,expected", [
+    # Identifiers with several disguises at once or short spelled runs, made up for the test.
+    ("ping one two seven dot zero dot zero dot one now", "ping [IP] now"), ("ip 10.zero.zero.1", "ip [IP]"),
+    ("john (at) ехample (dot) com", "[EMAIL]"), ("john (аt) example (dоt) com", "[EMAIL]"), ("ann at two dot com", "[EMAIL]"),
+    ("card 4111 one one one one 1111 one one one one.", "card [CARD]."), ("call +1 555 one two three 4567", "call [PHONE]"),
+    ("call plus 1 five five five 123 4567", "call [PHONE]"), ("one or two of the four, oh my, plus 3", None), ("fıve two three four ſix", None)])
+def test_combined_disguises_are_masked(text, expected):
+    assert pii.mask_text(text) == (expected or text)
+
+
 def test_masking_keeps_other_columns(spark, odd_docs, no_docs):
     assert pii.mask_pii(odd_docs).schema == odd_docs.schema
     assert pii.mask_pii(odd_docs).exceptAll(odd_docs).isEmpty()
