@@ -13,42 +13,85 @@ from pyspark.sql import functions as F
 
 from fluxcast.llm.frames import text_slices
 
-#: Chunk counts that a Python worker remembers before it starts over.
+#: Chunks and pairs of pieces that a Python worker remembers before it starts over, and the longest chunk it remembers.
 MEMO_SIZE = 150_000
+MEMO_CHARS = 100
 _CHUNK = re.compile(" +[^ ]*")
 
 
 @lru_cache(maxsize=2)
-def prefix_counter(model_path: str) -> Callable[[str], tuple[np.ndarray, list[str]]]:
-    """A function that gives the token counts at all prefixes of a text that end a chunk.
+def prefix_counter(model_path: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the token counts of a text's starts, one for each character.
 
     The model writes a space as a word mark, and no piece has a mark after another character,
-    so merges never reach across the start of a run of spaces. The count at a prefix is the
-    count at the prefix one chunk shorter plus the chunk's own: each distinct chunk is encoded
-    once and remembered.
+    so merges never reach across the start of a run of spaces, and the counts of chunks add up.
+    Within a chunk, the tokens of a start are those of a shorter start and one last token. It is
+    the one that stays apart from the token before it when both are merged together, so each
+    start takes a look at the few pieces that end there.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    if any("▁" in p.lstrip("▁") for p in map(model.id_to_piece, range(model.get_piece_size()))):
+    special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not special(i)}
+    if any("▁" in p.lstrip("▁") for p in scores):
         raise ValueError(f"{model_path}: pieces cross spaces, so prefixes are not additive")
-    memo: dict[str, int] = {}
-
-    def count(text: str) -> tuple[np.ndarray, list[str]]:
+    longest = max(map(len, scores))
+
+    def merged(text: str) -> list[str]:
+        parts = list(text)
+        while True:
+            best = max(((scores[pair], -i) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in scores), default=None)
+            if best is None:
+                return parts
+            i = -best[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
+    pieces = {p for p in scores if merged(p) == [p]}
+    apart: dict[tuple[str, str], bool] = {}
+    memo: dict[str, np.ndarray] = {}
+
+    def starts(chunk: str) -> np.ndarray:
+        marked = "▁" + chunk.replace(" ", "▁")
+        counts, last = [0], [""]
+        for end in range(1, len(marked) + 1):
+            for start in range(max(0, end - longest), end):
+                piece = marked[start:end]
+                if piece in pieces:
+                    pair = (last[start], piece)
+                    if (fits := apart.get(pair)) is None:
+                        fits = apart[pair] = not start or merged(pair[0] + piece) == list(pair)
+                    if fits:
+                        counts.append(counts[start] + 1)
+                        break
+            else:
+                # A character without a piece becomes one token for each of its bytes.
+                piece = marked[end - 1]
+                counts.append(counts[-1] + len(piece.encode()))
+            last.append(piece)
+        return np.array(counts[1:], "i4")
+
+    def count(text: str) -> np.ndarray:
         if not text:
-            return np.zeros(0, np.int64), []
+            return np.zeros(0, "i4")
         text = text.replace("▁", " ")
         chunks = text.split(" ")
         if "" in chunks:
-            # The model puts a mark before the text; encoding a chunk does it again, so drop one space.
+            # Every chunk is counted with a mark before it, which stands for its first space.
             chunks = [c[1:] for c in _CHUNK.findall(" " + text)]
-        if len(memo) > MEMO_SIZE:
-            memo.clear()
-        new = [c for c in set(chunks) if c not in memo]
-        memo.update(zip(new, map(len, model.encode(new, num_threads=1))))
-        if "" in memo:
-            memo[""] = 1
-        return np.cumsum([memo[c] for c in chunks]), chunks
+        for known in (memo, apart):
+            if len(known) > MEMO_SIZE:
+                known.clear()
+        parts = []
+        for chunk in chunks:
+            if (part := memo.get(chunk)) is None:
+                part = starts(chunk)
+                if len(chunk) <= MEMO_CHARS:
+                    memo[chunk] = part
+            parts.append(part)
+        counts, sizes = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+        own = counts[np.cumsum(sizes) - 1]
+        return (counts + np.repeat(np.cumsum(own, dtype="i4") - own, sizes))[1:]
 
     return count
 
@@ -58,7 +101,7 @@ def token_counts(docs: DataFrame, model_path: str, with_prefixes: bool = False,
     """Bytes and tokens of every whole text, one row per input row.
 
     Returns (id, n_bytes, n_tokens). ``with_prefixes`` adds ``prefix_chars`` and
-    ``prefix_tokens``: where each space-led chunk ends, and the exact token count up to there;
+    ``prefix_tokens``: the length of each start of the text, and its exact token count;
     truncation and budget questions are then array look-ups (see text_within). Null and empty
     texts have no bytes, tokens or prefixes; repeated rows stay.
     """
@@ -71,12 +114,12 @@ def token_counts(docs: DataFrame, model_path: str, with_prefixes: bool = False,
                 sizes, tokens, chars, marks = [], [], [], []
                 for text in batch.column("text").to_pylist():
                     text = text or ""
-                    sums, chunks = count(text)
+                    sums = count(text)
                     sizes.append(len(text.encode()))
                     tokens.append(int(sums[-1]) if len(sums) else 0)
                     if with_prefixes:
-                        marks.append(sums.astype("i4"))
-                        chars.append((np.cumsum([len(c) + 1 for c in chunks]) - 1).astype("i4"))
+                        marks.append(sums)
+                        chars.append(np.arange(1, len(text) + 1, dtype="i4"))
                 columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())]
                 names = ["id", "n_bytes", "n_tokens"]
                 if with_prefixes:
@@ -89,7 +132,9 @@ def token_counts(docs: DataFrame, model_path: str, with_prefixes: bool = False,
 
 
 def text_within(text: Column, prefix_chars: Column, prefix_tokens: Column, budget: int) -> Column:
-    """The longest start of a text that ends with a chunk and has at most ``budget`` tokens."""
-    fitting = F.size(F.filter(prefix_tokens, lambda n: n <= budget))
-    end = F.when(fitting > 0, F.element_at(prefix_chars, F.greatest(fitting, F.lit(1)))).otherwise(0)
-    return F.substring(text, F.lit(1), end)
+    """The longest start of a text that has at most ``budget`` tokens.
+
+    A longer start can have fewer tokens than a shorter one, so the last that fits counts.
+    """
+    fitting = F.filter(prefix_chars, lambda end, i: F.get(prefix_tokens, i) <= budget)
+    return F.substring(text, F.lit(1), F.coalesce(F.array_max(fitting), F.lit(0)))

@@ -256,6 +256,22 @@ def test_token_counts_and_prefixes(spark, odd_docs, no_docs, tokenizer_dir):
     assert tokens.token_counts(no_docs, path).isEmpty()
 
 
+def test_texts_without_spaces_are_cut_where_the_budget_ends(spark, tokenizer_dir):
+    import sentencepiece
+
+    path = f"{tokenizer_dir}/piece_bpe_32k.model"
+    size = lambda text, model=sentencepiece.SentencePieceProcessor(model_file=path): len(model.encode(text))
+    # Texts made up for the test.
+    texts = ["東京都に住んでいます。日本語の文章には空白がありません", "first\nsecond\tthird\nfourth\nfifth" * 3, "aGVsbG8gd29ybGQsIHRoaXMgaXMgYmFzZTY0" * 3,
+             "a" + " " * 40 + "indented    internationalization 𓀀𓀀"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = tokens.token_counts(docs, path, with_prefixes=True).join(docs, "doc_id")
+    for r in counted.withColumn("cut", tokens.text_within(F.col("text"), F.col("prefix_chars"), F.col("prefix_tokens"), 9)).collect():
+        exact = [size(r.text[:end]) for end in range(1, len(r.text) + 1)]
+        assert r.prefix_tokens == exact and r.n_tokens == exact[-1]
+        assert r.cut == r.text[:max(end for end, n in enumerate(exact, 1) if n <= 9)]
+
+
 def test_jaccard_components_match_brute_force(spark, odd_docs, no_docs):
     sets = {}
     for r in odd_docs.collect():
