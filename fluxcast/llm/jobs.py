@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxcast.llm import jaccard, mixing, packing, pii, pivots, quality, repeats, rules, tokens, toxicity
+from fluxcast.llm import (benchmarks, jaccard, mixing, packing, periodic, pii, pivots, quality, repeats, rules, tokens, toxicity,
+                          tries)
 from fluxcast.llm.frames import read_corpus
 
 
@@ -87,3 +88,26 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document left after passages that occur earlier are cut."""
     return repeats.remove_repeats(read_corpus(spark, data_dir, "documents"), with_text=False)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document comes from benchmark items, and a digest of the items found in it."""
+    found = benchmarks.find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of beginnings that conversations share, for the ids that ``conversations`` lists."""
+    return tries.conversation_trie(turns, conversations)
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """Number of periodic stretches in each document, the longest one, and digests of all and of the collapsed text."""
+    found = periodic.find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"), F.floor(F.col("top.length") * 1000 / -F.col("top.period")).cast("long").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), "collapsed_sha256")
