@@ -6,8 +6,10 @@ metric's domain fail the query instead of being skipped.
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +98,32 @@ def metrics_report(scored: DataFrame, baseline: float, power: float | None = Non
 
 METRIC_NAMES = ["rmsle", "rmsle_baseline", "f1_m_class", "recall_m_class", "precision_m_class",
                 "f1_x_class", "recall_x_class", "precision_x_class", "tweedie_deviance"]
+
+#: Sums from which every metric follows, so that parts of the rows can be added up apart.
+SUMS = ["n", "label", "log_label", "log_label_sq", "log_error_sq", "deviance", "label_power",
+        *[f"{kind}_{name}" for name, _ in CLASSES for kind in ("tp", "fp", "fn")]]
+
+
+def metric_sums(y: np.ndarray, mu: np.ndarray, p: float) -> np.ndarray:
+    """The values of SUMS for some labels and forecasts of a model with variance power ``p``."""
+    if len(y) and (y.min() < 0 or mu.min() <= 0):
+        raise ValueError("tweedie deviance needs y >= 0 and mu > 0")
+    log_y, power = np.log1p(y), y ** (2 - p)
+    deviance = 2 * (power / ((1 - p) * (2 - p)) - y * mu ** (1 - p) / (1 - p) + mu ** (2 - p) / (2 - p))
+    counts = [c.sum() for _, t in CLASSES for a, b in [(y >= t, mu >= t)] for c in (a & b, ~a & b, a & ~b)]
+    return np.array([len(y), y.sum(), log_y.sum(), (log_y ** 2).sum(), ((log_y - np.log1p(mu)) ** 2).sum(), deviance.sum(), power.sum(), *counts], float)
+
+
+def metrics_from_sums(sums: dict[str, float], baseline: float, p: float, prefix: str = "") -> dict[str, float | None]:
+    """The row of metrics_report from the values of SUMS over all rows, of which there is at least one."""
+    n, c = sums["n"], math.log1p(baseline)
+    ratio = lambda a, b: a / b if b else 0.0
+    mean = sums["label"] / n
+    spread = 2 * (sums["label_power"] / ((1 - p) * (2 - p)) - sums["label"] * mean ** (1 - p) / (1 - p) + n * mean ** (2 - p) / (2 - p)) if mean else 0.0
+    out = {"rmsle": math.sqrt(sums["log_error_sq"] / n),
+           "rmsle_baseline": math.sqrt(max(0.0, sums["log_label_sq"] - 2 * c * sums["log_label"] + n * c * c) / n),
+           "tweedie_deviance": 1 - sums["deviance"] / spread if spread > 1e-12 * n else None}
+    for name, _ in CLASSES:
+        tp, fp, fn = (sums[f"{k}_{name}"] for k in ("tp", "fp", "fn"))
+        out |= {f"f1_{name}": ratio(2 * tp, 2 * tp + fp + fn), f"recall_{name}": ratio(tp, tp + fn), f"precision_{name}": ratio(tp, tp + fp)}
+    return {f"{prefix}{k}": out[k] for k in METRIC_NAMES}

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MINUTE_US = 60_000_000
@@ -98,6 +99,14 @@ def assign_folds(df: DataFrame, windows: list[Window], time: str = "time") -> Da
         .select(F.col("_f.fold").alias("fold"), *df.columns, F.col("_f.role").alias("role"))
 
 
+def fold_masks(windows: list[Window], time: str = "time") -> tuple[Column, Column]:
+    """The folds that a row trains and those that it validates, as bit masks, so that each row is kept once."""
+    t = F.col(time)
+    held = [(t >= _lit_ts(w.start)) & (t <= _lit_ts(w.end)) for w in windows]
+    total = lambda conditions: reduce(Column.__add__, [F.when(c, 1 << w.fold).otherwise(0) for c, w in zip(conditions, windows)]).cast("long")
+    return total([~h & (t < _lit_ts(w.train_end)) for h, w in zip(held, windows)]), total(held)
+
+
 def bounds_frame(spark, windows: list[Window]) -> DataFrame:
     rows = [(w.fold, from_us(w.start), from_us(w.end), from_us(w.train_end)) for w in windows]
     return spark.createDataFrame(rows, "fold int, window_start timestamp, window_end timestamp, train_end timestamp")

@@ -20,6 +20,7 @@ from fluxcast.operators.splits import (assign_folds, assign_holdout, bounds_fram
 from fluxcast.plans.backfill import built_store
 from fluxcast.session import work_root
 from fluxcast.sources import stores
+from fluxcast.sources.registry import COMPARISON, register_version
 
 STAND_IN = "roll_max_720"
 
@@ -179,20 +180,20 @@ def promotion_decision(challenger_rmsle: float, champion_rmsle: float | None) ->
 
 def champion_challenger(spark: SparkSession, data_dir: str, has_champion: bool = True,
                         registry: str | None = None) -> DataFrame:
-    """Challenger (roll_max_720) against champion (roll_mean_720) on the same test rows;
-    the decision is appended to the ``decisions`` table of the model registry (by default the one in the
-    session's shared folder), and the champion's metrics are kept there as (metric, score) rows."""
+    """Challenger (roll_max_720) against champion (roll_mean_720) on the same test rows.
+
+    The decision is appended to the versions table of the model registry (by default the one in the session's shared folder)
+    under a name of its own, so that it never serves, and the champion's metrics are kept there as (metric, score) rows.
+    """
     _, test = _stand_in(spark, data_dir)
     scores = test.agg(rmsle(F.col("y"), F.col("mu")).alias("challenger"),
                       rmsle(F.col("y"), F.col("roll_mean_720")).alias("champion")).first()
     champion = scores["champion"] if has_champion else None
     promoted, aliases = promotion_decision(scores["challenger"], champion)
     registry = registry or f"{work_root(spark)}/registry"
-    decision = spark.createDataFrame(
-        [(float(scores["challenger"]), champion, promoted, aliases)],
-        "challenger_rmsle double, champion_rmsle double, promoted boolean, aliases array<string>")
-    decision.write.mode("append").parquet(f"{registry}/decisions")
+    register_version(spark, registry, STAND_IN, None, {"challenger_rmsle": scores["challenger"], "champion_rmsle": champion}, promoted, COMPARISON)
     if has_champion:
         spark.createDataFrame([("rmsle", float(champion))], "metric string, score double") \
             .write.mode("append").parquet(f"{registry}/champion_metrics")
-    return decision
+    return spark.createDataFrame([(float(scores["challenger"]), champion, promoted, aliases)],
+                                 "challenger_rmsle double, champion_rmsle double, promoted boolean, aliases array<string>")

@@ -9,7 +9,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from fluxcast.operators.boosting import BoostParams, TweedieBoostModel, fit_many
+from fluxcast.operators.boosting import BoostParams, TweedieBoostModel, fit_many, fit_models
 from fluxcast.operators.features import MODEL_INPUTS
 from fluxcast.operators.metrics import rmsle
 from fluxcast.plans import backfill, feed
@@ -127,3 +127,19 @@ def test_forecast_beats_a_constant_on_the_tables(spark, sf001):
     scored = training.tweedie_boosting(spark, sf001).join(test.select("detector_id", "time", "max_24h_la"), ["detector_id", "time"])
     model, base = scored.agg(rmsle(F.col("max_24h_la"), F.col("pred")), rmsle(F.col("max_24h_la"), F.lit(constant))).first()
     assert model < base, (model, base)
+
+
+def test_shared_and_distributed_rows_give_the_same_models(spark):
+    data = _autocorrelated(spark, n=900).drop("model").withColumn("train", F.when(F.col("i") < 500, 3).when(F.col("i") < 700, 2).otherwise(0).cast("long"))
+    design = data.withColumn("valid", F.when(F.col("i") >= 700, 3).when(F.col("i") >= 500, 1).otherwise(0).cast("long")).drop("role")
+    params = {7: BoostParams(eta=0.3, max_depth=3), 8: BoostParams(eta=0.2, max_depth=2, tweedie_variance_power=1.2, reg_alpha=0.5), 9: BoostParams(eta=1.0)}
+    folds = {7: 0, 8: 1, 9: 1}
+    alone = fit_models(spark, design, params, folds, max_rounds=8, early_stopping_rounds=3)
+    together = fit_models(spark, design, params, folds, max_rounds=8, early_stopping_rounds=3, shared_rows=0, store_every=3)
+    assert alone.keys() == together.keys() == params.keys()
+    for m in params:
+        a, b = alone[m], together[m]
+        assert [t.splits for t in a.trees] == [t.splits for t in b.trees] and a.best_round == b.best_round
+        assert np.allclose(a.history, b.history) and len(a.history) == len(a.trees)
+        for s, t in zip(a.trees, b.trees):
+            assert s.leaves.keys() == t.leaves.keys() and np.allclose(list(s.leaves.values()), list(t.leaves.values()))
