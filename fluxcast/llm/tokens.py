@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fluxcast.llm.frames import text_slices
 
-#: Chunks and pairs of pieces that a Python worker remembers before it starts over, and the longest chunk it remembers.
-MEMO_SIZE = 150_000
+#: Chunks and pairs of pieces that a Python worker remembers before it drops the older half, and the longest chunk it remembers.
+MEMO_SIZE = 300_000
 MEMO_CHARS = 100
 _CHUNK = re.compile(" +[^ ]*")
 
@@ -29,6 +31,7 @@ def prefix_counter(model_path: str) -> Callable[[str], np.ndarray]:
     the one that stays apart from the token before it when both are merged together, so each
     start takes a look at the few pieces that end there.
     """
+    import ahocorasick
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
@@ -36,7 +39,6 @@ def prefix_counter(model_path: str) -> Callable[[str], np.ndarray]:
     scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not special(i)}
     if any("▁" in p.lstrip("▁") for p in scores):
         raise ValueError(f"{model_path}: pieces cross spaces, so prefixes are not additive")
-    longest = max(map(len, scores))
 
     def merged(text: str) -> list[str]:
         parts = list(text)
@@ -47,29 +49,42 @@ def prefix_counter(model_path: str) -> Callable[[str], np.ndarray]:
             i = -best[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
-    pieces = {p for p in scores if merged(p) == [p]}
-    apart: dict[tuple[str, str], bool] = {}
-    memo: dict[str, np.ndarray] = {}
+    pieces = [p for p in scores if merged(p) == [p]]
+    many = len(pieces)
+    ending = ahocorasick.Automaton()
+    for i, piece in enumerate(pieces):
+        ending.add_word(piece, (len(piece), i))
+    ending.make_automaton()
+    apart: dict[int, bool] = {}
+    memo: dict[str, bytes] = {}
 
-    def starts(chunk: str) -> np.ndarray:
+    def starts(chunk: str) -> bytes:
         marked = "▁" + chunk.replace(" ", "▁")
-        counts, last = [0], [""]
-        for end in range(1, len(marked) + 1):
-            for start in range(max(0, end - longest), end):
-                piece = marked[start:end]
-                if piece in pieces:
-                    pair = (last[start], piece)
-                    if (fits := apart.get(pair)) is None:
-                        fits = apart[pair] = not start or merged(pair[0] + piece) == list(pair)
-                    if fits:
-                        counts.append(counts[start] + 1)
-                        break
-            else:
+        # Tokens of each start, and the number of its last piece; nothing merges with -1.
+        counts, last, done = [0], [-1], 0
+        # The pieces that end at a character come longest first; the first that fits is its last token.
+        for end, (size, piece) in ending.iter(marked):
+            if end < done:
+                continue
+            while done < end:
                 # A character without a piece becomes one token for each of its bytes.
-                piece = marked[end - 1]
-                counts.append(counts[-1] + len(piece.encode()))
+                counts.append(counts[done] + len(marked[done].encode()))
+                last.append(-1)
+                done += 1
+            start = end + 1 - size
+            before = last[start]
+            if before >= 0:
+                pair = before * many + piece
+                if pair not in apart:
+                    apart[pair] = merged(pieces[before] + pieces[piece]) == [pieces[before], pieces[piece]]
+                if not apart[pair]:
+                    continue
+            counts.append(counts[start] + 1)
             last.append(piece)
-        return np.array(counts[1:], "i4")
+            done += 1
+        for char in marked[done:]:
+            counts.append(counts[-1] + len(char.encode()))
+        return array("i", counts[1:]).tobytes()
 
     def count(text: str) -> np.ndarray:
         if not text:
@@ -81,15 +96,15 @@ def prefix_counter(model_path: str) -> Callable[[str], np.ndarray]:
             chunks = [c[1:] for c in _CHUNK.findall(" " + text)]
         for known in (memo, apart):
             if len(known) > MEMO_SIZE:
-                known.clear()
-        parts = []
-        for chunk in chunks:
-            if (part := memo.get(chunk)) is None:
-                part = starts(chunk)
-                if len(chunk) <= MEMO_CHARS:
-                    memo[chunk] = part
-            parts.append(part)
-        counts, sizes = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+                for old in list(islice(known, MEMO_SIZE // 2)):
+                    del known[old]
+        parts = list(map(memo.get, chunks))
+        for i, part in enumerate(parts):
+            if part is None:
+                parts[i] = memo.get(chunks[i]) or starts(chunks[i])
+                if len(chunks[i]) <= MEMO_CHARS:
+                    memo[chunks[i]] = parts[i]
+        counts, sizes = np.frombuffer(b"".join(parts), "i4"), np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         own = counts[np.cumsum(sizes) - 1]
         return (counts + np.repeat(np.cumsum(own, dtype="i4") - own, sizes))[1:]
 
