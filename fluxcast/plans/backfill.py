@@ -46,7 +46,7 @@ def run_backfill(spark: SparkSession, data_dir: str, store_root: str,
 def built_store(spark: SparkSession, data_dir: str) -> str:
     """The offline store of ``data_dir`` built in this session (built on first use).
 
-    Callers must not modify it; jobs that append take their own copy (``store_copy``).
+    Callers must not modify it; jobs that append lay a store of their own over it (``own_store``).
     """
     key = (spark.sparkContext.applicationId, data_dir)
     root = _BUILT.get(key)
@@ -56,11 +56,9 @@ def built_store(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
-def store_copy(spark: SparkSession, data_dir: str) -> str:
-    """A private copy of the backfilled store for a job that appends to it."""
-    root = new_work_dir(spark, "offline-store")
-    stores.write_offline(stores.read_offline(spark, built_store(spark, data_dir)), root)
-    return root
+def own_store(spark: SparkSession, data_dir: str) -> str:
+    """A store of one's own on top of the backfilled one, for a job that appends to it; no rows are copied."""
+    return stores.lay_over(spark, built_store(spark, data_dir), new_work_dir(spark, "offline-store"))
 
 
 def backfill_offline_store(spark: SparkSession, data_dir: str) -> DataFrame:

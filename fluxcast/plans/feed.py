@@ -20,7 +20,7 @@ from fluxcast.operators.features import MINUTE_FEATURES, FeatureParams, complete
 from fluxcast.operators.features import feature_set as compute_features
 from fluxcast.operators.grid import upsample
 from fluxcast.operators.series import SeriesSpec
-from fluxcast.plans.backfill import built_store, store_copy
+from fluxcast.plans.backfill import built_store, own_store
 from fluxcast.session import ensure_utc, new_work_dir
 from fluxcast.sources import stores
 from fluxcast.sources.feed import last_record_per_time, parse_time_tag, scan_pulls, usable_pulls, usable_records
@@ -176,9 +176,9 @@ def incremental_update(spark: SparkSession, pulls: DataFrame, store_root: str, o
 
 
 def incremental_feature_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each detector's latest valid feed pull to a copy of the backfilled store and
+    """Apply each detector's latest valid feed pull to a store on top of the backfilled one and
     return the rows appended to it."""
-    root = store_copy(spark, data_dir)
+    root = own_store(spark, data_dir)
     work = new_work_dir(spark, "feed")
     rows = incremental_update(spark, _pulls(spark, data_dir), root, f"{work}/online", f"{work}/quarantine")
     return rows.select(*stores.OFFLINE_COLUMNS)
@@ -249,7 +249,7 @@ def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_store_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots after applying each detector's latest usable pull, read back."""
-    root = store_copy(spark, data_dir)
+    root = own_store(spark, data_dir)
     work = new_work_dir(spark, "feed")
     incremental_update(spark, _pulls(spark, data_dir), root, f"{work}/online")
     return stores.read_online(spark, f"{work}/online").drop("written_at")
@@ -266,9 +266,9 @@ def online_store_expiry(spark: SparkSession, data_dir: str, as_of=None, max_age_
 
 
 def offline_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the incremental rows to a copy of the store twice; the second append adds
+    """Append the incremental rows to a store on top of the backfilled one twice; the second append adds
     nothing. Returns the store read back."""
-    root = store_copy(spark, data_dir)
+    root = own_store(spark, data_dir)
     work = new_work_dir(spark, "feed")
     rows = incremental_update(spark, _pulls(spark, data_dir), root, f"{work}/online")
     stores.append_offline(spark, rows, root)

@@ -37,12 +37,8 @@ def refresh_store(spark: SparkSession, readings: DataFrame, touched: DataFrame,
         in_months = (F.col("year") * 12 + F.col("month")).isin([12 * year + month for year, month in months])
         others = stores.read_offline(spark, root).filter(in_months).join(touched, "detector_id", "left_anti")
         rows = others.unionByName(new.filter(in_months)).checkpoint(eager=True)
-        stores.write_offline(rows, root)
         filled = {tuple(r) for r in rows.select("year", "month").distinct().collect()}
-        for year, month in set(months) - filled:
-            # Replacing partitions leaves a month alone that has no rows any more.
-            spark.createDataFrame([], stores.OFFLINE_SCHEMA).drop("year", "month").write.mode("overwrite").parquet(
-                f"{root}/year={year}/month={month}")
+        stores.write_offline(rows, root, set(months) - filled)
     return differing
 
 

@@ -35,9 +35,8 @@ def _is_object_array(payload: Column) -> Column:
     """True for a body that is one JSON array of objects and nothing after it."""
     whole = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
     kinds = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
-    trimmed = F.ltrim(payload)
-    return trimmed.startswith("[") & kinds.isNotNull() & F.forall(
-        kinds, lambda e: F.ltrim(e).startswith("{"))
+    starts = lambda text, sign: F.ltrim(text, F.lit(" \t\r\n")).startswith(sign)
+    return starts(payload, "[") & kinds.isNotNull() & F.forall(kinds, lambda e: starts(e, "{"))
 
 
 def scan_pulls(pulls: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,11 @@
 """The offline feature store (Parquet partitioned by year and month) and the online
 snapshot store (Parquet partitioned by detector), with idempotent writes.
 
+An offline store may lie on top of another one: it then holds only the rows added to it and the months it
+replaced, and reads merge both, so that nobody copies a store to change it. Beside its rows every store keeps a small
+table of each detector's latest stored time, so that finding what is new needs no scan. Folders starting with an
+underscore hold these notes; readers of Parquet skip them.
+
 Plain Parquet has no transaction spanning both stores, so every write here is safe to
 repeat: the offline append skips rows whose (detector_id, time) is already stored, and a
 snapshot write replaces only the partitions of the detectors it carries.
@@ -8,7 +13,9 @@ snapshot write replaces only the partitions of the detectors it carries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,48 +44,104 @@ ONLINE_SCHEMA = T.StructType([
 ])
 
 
+_PARENT = T.StructType([T.StructField("path", T.StringType())])
+_MONTHS = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+_LATEST = T.StructType([T.StructField("detector_id", T.LongType()), T.StructField("latest_time", T.TimestampType())])
+
+
+def month_number() -> Column:
+    """Year and month as one number, for comparisons that leave out whole folders."""
+    return F.col("year") * 12 + F.col("month")
+
+
+def lay_over(spark: SparkSession, base: str, root: str) -> str:
+    """Start a store at ``root`` on top of the one at ``base``, which it only reads and which must not change."""
+    spark.createDataFrame([(base,)], _PARENT).coalesce(1).write.parquet(f"{root}/_parent")
+    latest_stored_times(spark, base).coalesce(1).write.parquet(f"{root}/_latest")
+    return root
+
+
 def read_offline(spark: SparkSession, root: str) -> DataFrame:
     """The whole offline store; year and month come from the folder names."""
-    return read_if_present(spark, root, OFFLINE_SCHEMA).select(*OFFLINE_COLUMNS)
+    own = read_if_present(spark, root, OFFLINE_SCHEMA).select(*OFFLINE_COLUMNS)
+    below = read_if_present(spark, f"{root}/_parent", _PARENT).first()
+    if below is None:
+        return own
+    replaced = [r[0] for r in read_if_present(spark, f"{root}/_replaced", _MONTHS).select(month_number()).distinct().collect()]
+    return read_offline(spark, below["path"]).filter(~month_number().isin(replaced)).unionByName(own)
 
 
-def write_offline(rows: DataFrame, root: str) -> None:
+def write_offline(rows: DataFrame, root: str, emptied: Iterable[tuple[int, int]] = ()) -> None:
     """Write complete rows partitioned by year and month, replacing only the months written.
 
     Each task writes the months its rows fall in, so there is no shuffle by month and no
-    single task per month.
+    single task per month. ``emptied`` lists months that have no rows any more.
     """
+    spark = rows.sparkSession
     (rows.select(*OFFLINE_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(root))
+    for year, month in emptied:
+        # Replacing partitions leaves a month alone that gets no rows.
+        spark.createDataFrame([], OFFLINE_SCHEMA).drop(*PARTITIONS).write.mode("overwrite").parquet(f"{root}/year={year}/month={month}")
+    if not read_if_present(spark, f"{root}/_parent", _PARENT).isEmpty():
+        written = rows.select(*PARTITIONS).distinct().union(spark.createDataFrame(list(emptied), _MONTHS))
+        written.coalesce(1).write.mode("append").parquet(f"{root}/_replaced")
+    _scanned_latest(spark, root).coalesce(1).write.mode("overwrite").parquet(f"{root}/_latest")
 
 
 def append_offline(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Append the rows of ``batch`` whose (detector_id, time) is not stored yet.
 
-    The batch's first and last month limit the scan of the store. The new rows are
+    Only the months from the batch's first to its last are read. The new rows are
     checkpointed before the append, so the read of the store finishes before the store
-    changes. Returns the appended rows.
+    changes; the latest times follow last, so that a repeat after a stop completes both. Returns the appended rows.
     """
     batch = batch.select(*OFFLINE_COLUMNS).checkpoint(eager=True)
-    month = F.col("year") * 12 + F.col("month")
-    first, last = batch.agg(F.min(month), F.max(month)).first()
+    first, last = batch.agg(F.min(month_number()), F.max(month_number())).first()
     if first is None:
         return batch
+    known = latest_stored_times(spark, root)
+    if read_if_present(spark, f"{root}/_latest", _LATEST).isEmpty():
+        known.coalesce(1).write.mode("append").parquet(f"{root}/_latest")
     years = F.col("year").between((first - 1) // 12, (last - 1) // 12)
-    stored = read_offline(spark, root).filter(years & month.between(first, last)).select(*KEY, *PARTITIONS)
+    stored = read_offline(spark, root).filter(years & month_number().between(first, last)).select(*KEY, *PARTITIONS)
     fresh = batch.join(stored, [*KEY, *PARTITIONS], "left_anti")
     fresh = fresh.checkpoint(eager=True)
     if not fresh.isEmpty():
         fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(root)
+    batch.groupBy("detector_id").agg(F.max("time").alias("latest_time")).coalesce(1).write.mode("append").parquet(f"{root}/_latest")
     return fresh
 
 
-def latest_stored_times(spark: SparkSession, root: str) -> DataFrame:
-    """(detector_id, latest_time): one row per stored detector."""
+def compact_offline(spark: SparkSession, root: str, files: int = 32) -> list[tuple[int, int]]:
+    """Rewrite months that appends have cut into more than ``files`` files; returns these months.
+
+    A store on top of another one takes over the rewritten months in whole. The rows stay the same.
+    """
+    own = read_if_present(spark, root, OFFLINE_SCHEMA)
+    many = [tuple(r)[:2] for r in own.select(*PARTITIONS, F.input_file_name().alias("file")).groupBy(*PARTITIONS).agg(
+        F.count_distinct("file").alias("n")).where(F.col("n") > files).collect()]
+    if many:
+        # A stop between writing and noting the months leaves rows twice, which end here.
+        rows = read_offline(spark, root).filter(month_number().isin([12 * y + m for y, m in many])).dropDuplicates(KEY)
+        write_offline(rows.repartition(*PARTITIONS, F.pmod("detector_id", F.lit(max(1, files // 4)))).checkpoint(eager=True), root)
+    return sorted(many)
+
+
+def _scanned_latest(spark: SparkSession, root: str) -> DataFrame:
     return read_offline(spark, root).groupBy("detector_id").agg(F.max("time").alias("latest_time"))
 
 
+def latest_stored_times(spark: SparkSession, root: str) -> DataFrame:
+    """(detector_id, latest_time): one row per stored detector, from the store's notes.
+
+    Only a store without notes, as another program may have written it, is scanned.
+    """
+    noted = read_if_present(spark, f"{root}/_latest", _LATEST)
+    return _scanned_latest(spark, root) if noted.isEmpty() else noted.groupBy("detector_id").agg(F.max("latest_time").alias("latest_time"))
+
+
 def read_online(spark: SparkSession, root: str) -> DataFrame:
     """Current snapshots: what was last written for each detector."""
     return read_if_present(spark, root, ONLINE_SCHEMA).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -11,8 +12,9 @@ from fluxcast.functions.scalar import sci2
 from fluxcast.operators.features import MODEL_INPUTS
 from fluxcast.plans import backfill, feed
 from fluxcast.sources import stores
+from fluxcast.sources.feed import scan_pulls
 from fluxcast.sources.requests import parse_requests
-from fluxcast.sources.tables import read_table
+from fluxcast.sources.tables import FEED_PULLS, read_table
 from fluxcast.streaming import feed_stream
 
 
@@ -44,10 +46,15 @@ def _play(spark, data_dir, monkeypatch=None, stop_at=None):
     """Appended rows, both stores and alerts after a batch; with ``stop_at``, after a stop and a replay."""
     pulls = read_table(spark, data_dir, "feed_pulls")
     work = tempfile.mkdtemp(prefix="stream-")
-    run = feed_stream.StreamRun(backfill.store_copy(spark, data_dir), f"{work}/online", work)
-    handle = feed_stream.make_batch_handler(spark, run, lambda s: s.select(
+    run = feed_stream.StreamRun(backfill.own_store(spark, data_dir), f"{work}/online", work)
+    scorer = lambda s: s.select(
         "pull_id", "detector_id", "time", F.col("xrsb_flux").alias("predicted_max_flux_24h"),
-        F.lit(False).alias("m_class_alert"), F.lit("v").alias("model_version")))
+        F.lit(False).alias("m_class_alert"), F.lit("v").alias("model_version"))
+
+    def handle():
+        feed_stream.keep_pulls(pulls, run, 0)
+        feed_stream.apply_waiting(spark, run, scorer)
+
     if stop_at:
         target, name = (feed_stream, "store_pulls") if stop_at == "after" else (stores, stop_at)
         real = getattr(target, name)
@@ -59,8 +66,8 @@ def _play(spark, data_dir, monkeypatch=None, stop_at=None):
         with monkeypatch.context() as patch:
             patch.setattr(target, name, broken)
             with pytest.raises(Stopped):
-                handle(pulls, 0)
-    handle(pulls, 0)
+                handle()
+    handle()
     online = run.online(spark).drop("written_at")
     return [_rows(t) for t in (run.appended(spark), stores.read_offline(spark, run.store_root), online, run.alerts(spark))]
 
@@ -96,3 +103,73 @@ def test_two_decimals_as_c_prints_them(spark):
     values = [1.115e-06, 1.125e-05, 2.5, 1.005, 0.0, 9.995e-4, 1.235e-07, 123456.0, -1.115e-06]
     shown = spark.createDataFrame([(v,) for v in values], "x double").select("x", sci2("x").alias("t")).collect()
     assert [(r.x, r.t) for r in shown] == [(v, f"{v:.2e}") for v in values]
+
+
+def _streamed(spark, data_dir, source, run=None, **options):
+    run = feed_stream.run_feature_stream(spark, data_dir, str(source), run=run, **options)
+    return run, [_rows(t) for t in (run.appended(spark), stores.read_offline(spark, run.store_root), run.online(spark).drop("written_at"))]
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_any_split_into_files_gives_the_same_rows(spark, sf001, tmp_path, monkeypatch, newest_first):
+    pulls = read_table(spark, sf001, "feed_pulls").orderBy("pulled_at", "pull_id").collect()
+    whole = _streamed(spark, sf001, sf001)[1]
+    assert all(whole)
+    parts = [pulls[i::3] for i in range(3)] if newest_first else [pulls[:1], pulls[1:]]
+    for i, part in enumerate(reversed(parts) if newest_first else parts):
+        spark.createDataFrame(part, FEED_PULLS).coalesce(1).write.parquet(str(tmp_path / f"feed_pulls-{i}.parquet"))
+    # The first run stops after its first files; the second goes on.
+    run = feed_stream.StreamRun(backfill.own_store(spark, sf001), str(tmp_path / "online"), str(tmp_path / "work"))
+    real = feed_stream.keep_pulls
+
+    def stops(batch, to, epoch_id):
+        if epoch_id:
+            raise Stopped
+        real(batch, to, epoch_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feed_stream, "keep_pulls", stops)
+        with pytest.raises(Exception):
+            _streamed(spark, sf001, tmp_path, run, files_at_once=1)
+    assert _streamed(spark, sf001, tmp_path, run, files_at_once=1)[1] == whole
+
+
+def test_late_pulls_wait_for_older_ones(spark, sf001, tmp_path):
+    pulls = read_table(spark, sf001, "feed_pulls")
+    middle = pulls.selectExpr("percentile_approx(pulled_at, 0.5)").first()[0]
+    run = feed_stream.StreamRun(backfill.own_store(spark, sf001), str(tmp_path / "online"), str(tmp_path / "work"))
+    long = dt.timedelta(days=400)
+    feed_stream.keep_pulls(pulls.filter(F.col("pulled_at") > F.lit(middle)), run, 0)
+    feed_stream.apply_waiting(spark, run, delay=long)
+    assert run.appended(spark).isEmpty()
+    feed_stream.keep_pulls(pulls.filter(F.col("pulled_at") <= F.lit(middle)), run, 1)
+    feed_stream.apply_waiting(spark, run)
+    assert _rows(run.appended(spark)) == _streamed(spark, sf001, sf001)[1][0]
+
+
+def test_store_on_top_of_another(spark, sf001):
+    base = backfill.built_store(spark, sf001)
+    before = _rows(stores.read_offline(spark, base))
+    rows = stores.read_offline(spark, base).orderBy(F.desc("time")).limit(40).withColumn("detector_id", F.lit(7).cast("long")).checkpoint()
+    root = backfill.own_store(spark, sf001)
+    for part in (rows.filter("minute(time) % 2 = 0"), rows.filter("minute(time) % 2 = 1"), rows):
+        stores.append_offline(spark, part, root)
+    want = sorted(before + _rows(rows.select(*stores.OFFLINE_COLUMNS)))
+    assert _rows(stores.read_offline(spark, root)) == want
+    latest = {r[0]: r[1] for r in stores.latest_stored_times(spark, root).collect()}
+    assert latest == {r[0]: r[1] for r in stores.read_offline(spark, root).groupBy("detector_id").agg(F.max("time")).collect()}
+    assert stores.compact_offline(spark, root, files=1)
+    assert _rows(stores.read_offline(spark, root)) == want and _rows(stores.read_offline(spark, base)) == before
+    # What is new follows from the notes alone.
+    files = stores.latest_stored_times(spark, root).inputFiles()
+    assert files and all("/_latest/" in f for f in files)
+
+
+def test_white_space_around_feed_bodies(spark):
+    # Feed bodies made up for the test.
+    record = '{"time_tag": "2025-01-01T00:00:00Z", "energy": "0.1-0.8nm", "flux": 1e-6}'
+    bodies = [f"\n\t[{record}]\r\n", f"[\n{record}\n]", f"\n{record}", f"[[{record}]]"]
+    pulls = spark.createDataFrame([(i, 1, 200, b) for i, b in enumerate(bodies)], "pull_id long, detector_id long, http_status int, payload string")
+    records, quarantine = scan_pulls(pulls.withColumn("pulled_at", F.current_timestamp()))
+    assert sorted(r.pull_id for r in records.collect()) == [0, 1]
+    assert sorted((r.pull_id, r.reason) for r in quarantine.collect()) == [(2, "invalid_json"), (3, "invalid_json")]

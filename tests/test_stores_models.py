@@ -38,7 +38,7 @@ def test_store_writes_are_idempotent(spark, sf001):
 
 
 def test_same_pull_twice_changes_nothing(spark, sf001):
-    root = backfill.store_copy(spark, sf001)
+    root = backfill.own_store(spark, sf001)
     online = tempfile.mkdtemp(prefix="online-")
     pulls = read_table(spark, sf001, "feed_pulls")
     feed.incremental_update(spark, pulls, root, online)
