@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from fluxcast.operators.quantiles import nearest_rank
 from fluxcast.plans import audits as A
 from oracle import assert_matches_sql, duck
 
@@ -53,3 +56,21 @@ def test_describe_approx_within_one_percent_of_rank(spark, sf001):
             ranks = [i for i, v in enumerate(xs) if v == g[name]]
             assert ranks, name
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_quartiles_with_one_value_repeated(spark):
+    rows = [("a", 1.0)] * 500 + [("a", float(v)) for v in range(2, 60)] + [("b", -0.5), ("b", 0.0), ("b", None), ("b", 7.0)]
+    got = {r["k"]: (r["low"], r["mid"], r["high"]) for r in nearest_rank(
+        spark.createDataFrame(rows, "k string, v double"), ["k"], "v", (0.25, 0.5, 0.95), ("low", "mid", "high")).collect()}
+    for key, found in got.items():
+        values = sorted(v for k, v in rows if k == key and v is not None)
+        assert found == tuple(values[int(q * (len(values) - 1) + 0.5)] for q in (0.25, 0.5, 0.95))
+
+
+def test_disorder_within_one_bulk_load(spark):
+    # A detector whose days all arrive at once, then a late file, made up for the test.
+    day = lambda d, m: dt.datetime(2024, 1, d, 0, m)
+    load, late = dt.datetime(2024, 6, 1), dt.datetime(2024, 6, 2)
+    rows = [(1, day(d, m), load, "a") for d in range(1, 9) for m in range(3)] + [(1, day(4, 1), load, "b"), (1, day(2, 0), late, "c")]
+    got = A.disordered_rows(spark.createDataFrame(rows, "detector_id long, time timestamp, received_at timestamp, source_file string"))
+    assert sorted((r["time"], r["prev_time"]) for r in got.collect()) == [(day(2, 0), day(8, 2)), (day(4, 1), day(4, 1))]
