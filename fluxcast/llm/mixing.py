@@ -100,13 +100,13 @@ def take_words(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col
     size = word_count(F.col(text_col))
     rank = lambda columns: F.row_number().over(Window.partitionBy("__id", "__size").orderBy(*columns))
     left = docs.withColumn("__id", F.col(id_col)).withColumn("__size", size).withColumn("__nth", rank([text_col]))
-    right = mix.select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), "taken").withColumn(
-        "__nth", rank([F.desc("taken")])).where("taken > 0").withColumnsRenamed(
+    right = mix.select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken")).withColumn(
+        "__nth", rank([F.desc("__taken")])).where("__taken > 0").withColumnsRenamed(
         {"__id": "__mix_id", "__size": "__mix_size", "__nth": "__mix_nth"})
     taken = left.join(right, F.col("__id").eqNullSafe(F.col("__mix_id")) & (F.col("__size") == F.col("__mix_size"))
                       & (F.col("__nth") == F.col("__mix_nth")))
-    copies = F.transform(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("__size")).cast("int")),
-                         lambda k: F.least(F.col("__size"), F.col("taken") - (k - 1) * F.col("__size")))
+    copies = F.transform(F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int")),
+                         lambda k: F.least(F.col("__size"), F.col("__taken") - (k - 1) * F.col("__size")))
     pieces = F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("__words").cast("int")), "")
     text = F.when(F.col("__words") == F.col("__size"), F.col(text_col)).otherwise(cut)

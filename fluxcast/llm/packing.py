@@ -123,9 +123,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, spare: int = 8) -> DataFrame:
     """Place pieces in as few sequences of at most ``capacity`` tokens as best fit finds.
 
     Pieces are dealt at random to groups of bounded size, and each group packs its own. Bins
-    with at most ``spare`` free tokens are done; the others become items of the next round, in
-    fewer groups, until a round no longer saves a hundredth of the bins it was given. Every
-    round works in bounded tasks.
+    with at most ``spare`` free tokens are done. Any two bins up to half full fit together, so each group leaves at
+    most one such bin. These become items of the next round, with as many of the emptiest other bins, as no more of them
+    can be filled up; rounds go on until one group holds all that is left. Every round works in bounded tasks.
 
     Adds ``sequence_id`` and ``offset`` to each piece. No pieces give no rows.
     """
@@ -139,11 +139,22 @@ def pack(pieces: DataFrame, capacity: int = 2048, spare: int = 8) -> DataFrame:
         bins = stored(dealt.groupBy("part").applyInArrow(_merge(capacity), f"fill long, pieces array<{_PIECE}>"), "bins")
         done.append(bins.where(f"fill >= {capacity - spare}"))
         items = bins.where(f"fill < {capacity - spare}")
-        left, made = items.count(), bins.count()
-        if groups == 1 or made > 0.99 * count:
+        half, few = capacity // 2, items.where(f"fill <= {capacity // 2}").count()
+        if groups == 1 or not few:
             done.append(items)
             break
-        count = left
+        # The least fill up to which ``few`` fuller bins are found, and what share of the bins with that fill it takes.
+        limit, every, found = capacity, 1, 0
+        for fill, number in items.where(f"fill > {half}").groupBy("fill").count().orderBy("fill").collect():
+            if found + number >= few:
+                limit, every = fill, max(1, number // (few - found))
+                break
+            found += number
+        wanted = (F.col("fill") <= half) | (F.col("fill") < limit) | (
+            (F.col("fill") == limit) & (F.pmod(F.xxhash64("pieces"), F.lit(every)) == 0))
+        done.append(items.where(~wanted))
+        items = items.where(wanted)
+        count = items.count()
     sequences = reduce(DataFrame.union, done).withColumn("sequence_id", F.monotonically_increasing_id())
     ends = F.aggregate("pieces", F.array(F.lit(0).cast("long")),
                        lambda sums, p: F.array_append(sums, F.element_at(sums, -1) + p["length"]))

@@ -33,12 +33,15 @@ _FOREIGN = re.compile("[" + "".join(map(chr, _PLAIN)) + "]")
 _DIGIT_WORD = rf"(?:{'|'.join(_DIGITS)}|oh)\b"
 #: A spelled digit with the gap before the next one, or a "plus" before a number.
 _SPOKEN = re.compile(rf"\b(?:({'|'.join(_DIGITS)}|oh)\b(?:[ -]+(?={_DIGIT_WORD}))?|plus[ -]+(?=[0-9]|{_DIGIT_WORD}))", re.I | re.A)
-_AT = r"(?:\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*|\s+at\s+|\s*@\s*)"
-_DOT = r"(?:\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+)"
-#: Ends of host names that tell a spelled address from prose about dots.
+_SIGN = r"\s*[(\[{{<]\s*(?:{})\s*[)\]}}>]\s*"
+_SIGN_AT, _SIGN_DOT = _SIGN.format("at|@"), _SIGN.format(r"dot|\.")
+_AT = rf"(?:{_SIGN_AT}|\s+at\s+|\s*@\s*)"
+_DOT = rf"(?:{_SIGN_DOT}|\s+dot\s+)"
+_HOST = rf"[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*"
+#: Ends of host names that tell an address in plain words from prose about dots. Signs in brackets need no such proof.
 _ENDS = "com|org|net|edu|gov|info|biz|io|ai|app|dev|eu|uk|us|ca|de|fr|es|it|nl|ch|at|pl|ru|jp|cn|in|br|au"
-_SPELLED_AT = re.compile(rf"(?<=[A-Za-z0-9]){_AT}(?=[A-Za-z0-9-]+(?:(?:{_DOT}|\.)[A-Za-z0-9-]+)*{_DOT}(?:{_ENDS})\b)"
-                         r"|(?<=[A-Za-z0-9])\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*(?=[A-Za-z0-9-]+\.[A-Za-z]{2})", re.I)
+_SPELLED_AT = re.compile(rf"(?<=[A-Za-z0-9])(?:{_SIGN_AT}(?=[A-Za-z0-9-]+(?:{_DOT}|\.)[A-Za-z0-9])"
+                         rf"|{_AT}(?={_HOST}(?:{_SIGN_DOT}[A-Za-z]{{2}}|{_DOT}(?:{_ENDS})\b)))", re.I)
 _SPELLED_DOT = re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I)
 #: Without one of these, or the word "dot", neither of the two patterns above can match.
 _BRACKETED = re.compile(r"[(\[{<]\s*(?:at|@|dot|\.)\s*[)\]}>]", re.I)

@@ -165,15 +165,16 @@ def _one_of_each_copy(docs: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, chain_docs: int = 3_000,
-                 least_evidence: float = 20.0, max_features: int = 50_000, seed: int = 3) -> ToxicityModel:
+                 chain_marked: int = 400, chain_plain: int = 50, least_evidence: float = 20.0, max_features: int = 50_000, seed: int = 3) -> ToxicityModel:
     """Learn from documents (id, text) that ``labels`` (id, label 0/1) covers.
 
     At most about ``max_docs`` labelled documents take part, chosen by a hash of the id, and one of each
     group of copies. Words
     and word beginnings that occur in more toxic documents than chance allows (likelihood
     ratio statistic of at least ``least_evidence``, the strongest ``max_features`` kept) label
-    the tokens of toxic documents; the chain is then fitted on the label sequences of about
-    ``chain_docs`` documents. Without toxic labels the model has no evidence and finds nothing.
+    the tokens of toxic documents. The chain is then fitted on label sequences drawn from about
+    ``chain_docs`` documents: at least ``chain_marked`` of those with evidence and ``chain_plain`` of those without, and less than
+    twice as many, weighted by how many documents each stands for. Without toxic labels the model has no evidence and finds nothing.
     """
     total = labels.count()
     bucket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000))
@@ -218,8 +219,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, cha
     rows = sample.mapInArrow(observe, "label int, levels array<int>, gaps array<int>").collect()
     seen = [(r["label"], r["levels"], r["gaps"], 1.0) for r in rows if r["levels"]]
     plain = [(r["label"], r["levels"], r["gaps"]) for r in rows if not r["levels"]]
-    shown = plain[::max(1, len(plain) // 50)]
-    return _fit_chain(model, seen[::max(1, len(seen) // 400)] + [(*r, len(plain) / len(shown) / max(1, len(seen) // 400)) for r in shown])
+    shown = plain[::max(1, len(plain) // chain_plain)]
+    return _fit_chain(model, seen[::max(1, len(seen) // chain_marked)] + [(*r, len(plain) / len(shown) / max(1, len(seen) // chain_marked)) for r in shown])
 
 
 def scorer(model: ToxicityModel) -> Callable[[str | None], tuple[float, list[dict]]]:
