@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and works on everything its predecessor kept. All but the last
 return the columns of the documents table.
+
+Null and empty texts pass the first four stages as they are, except that the mix takes no empty document; repeated rows are
+copies, of which one stays; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,15 +32,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return kept.withColumn("__nth", first).where("__nth = 1 or doc_id is null").drop("__nth")
 
 
+def measured(docs: DataFrame) -> DataFrame:
+    """The rows with their texts' new length in column n_chars, if there is one."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace addresses, card and phone numbers by their kind."""
-    return pii.mask_pii(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return measured(pii.mask_pii(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take from each source the words that its weight allows, repeating small sources."""
     mix = stored(mixing.mix_sources(docs, mixing.word_count(F.col("text"))), "mix")
-    return mixing.take_words(docs, mix).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return measured(mixing.take_words(docs, mix))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
