@@ -66,12 +66,12 @@ def rule_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _repeated_window_words(w).alias("n_repeat_words")))
     line_summary = _let(lines, lambda x: F.struct(F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
     counted = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), text.alias("t")).select(
-        "id", "stratum", summary.alias("w"), line_summary.alias("l"), F.length(bare).alias("word_chars"),
+        "id", "stratum", F.xxhash64("t").alias("text_hash"), summary.alias("w"), line_summary.alias("l"), F.length(bare).alias("word_chars"),
         _count_of(F.col("t"), SYMBOLS).alias("n_symbols"), _count_of(F.col("t"), "!").alias("n_shouts"),
         _count_of(F.col("t"), CAPITALS).alias("n_capitals"))
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
-    return counted.select("id", "stratum", "w.*", "l.*", "word_chars", "n_symbols", "n_shouts", "n_capitals").select(
-        "id", "stratum", *[F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+    return counted.select("id", "stratum", "text_hash", "w.*", "l.*", "word_chars", "n_symbols", "n_shouts", "n_capitals").select(
+        "id", "stratum", "text_hash", *[F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         share("n_symbols", "n_words").alias("symbols_per_word"), share("n_shouts", "n_words").alias("shouts_per_word"),
         share("n_capitals", "word_chars").alias("capital_share"),
         (1 - F.coalesce(F.try_divide(F.col("n_distinct"), F.col("n_words")), F.lit(1.0))).alias("repeated_word_share"),
@@ -98,30 +98,65 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, 1.0).otherwise(sums)
 
 
+def _steps(texts: DataFrame) -> DataFrame:
+    """The order in which cutoffs are tightened, per stratum: (stratum, place, rule, turn, cutoff).
+
+    Cutoffs that catch labelled bad texts which the rule's milder ones let through come in order of the good texts
+    set aside for this (``trial``) that they would reject, milder ones first.
+    """
+    reached = texts.select("stratum", "label", "trial", F.explode("exceeded").alias("e")).select("stratum", "label", "trial", "e.*")
+    counts = reached.groupBy("stratum", "rule", "turn", "cutoff").agg(
+        F.count_if(F.col("label") == 0).alias("caught"), F.count_if((F.col("label") == 1) & F.col("trial")).alias("lost"))
+    milder = Window.partitionBy("stratum", "rule").orderBy("turn")
+    order = Window.partitionBy("stratum").orderBy("lost", "turn", "rule")
+    return counts.withColumn("lost", F.sum("lost").over(milder)).where("caught > 0").select(
+        "stratum", F.row_number().over(order).alias("place"), "rule", "turn", "cutoff")
+
+
 def certified_cutoffs(stats: DataFrame, labels: DataFrame, limit: float = 0.05, risk: float = 0.05) -> DataFrame:
-    """The strictest cutoff of each rule that provably rejects few good documents, per stratum.
-
-    ``labels`` has (id, label) with 1 for good documents. The rules share ``limit``, the
-    tolerated share of good documents rejected in a stratum. A cutoff is certified if so few
-    labelled good documents lie above it that a true share above the rule's part of the limit
-    would show this with at most the allowed probability (an exact binomial, or
-    Clopper-Pearson, bound). ``risk`` is divided among all strata and rules (Bonferroni);
-    cutoffs of one rule are tried from lenient to strict up to the first failure, which needs
-    no further correction. A stratum with too few labels has no cutoffs. Returns one row per stratum with a
-    ``max_<rule>`` column for each rule, null where nothing is certified.
+    """The strictest set of cutoffs that provably rejects few good texts, per stratum.
+
+    ``labels`` has (id, label), 1 for good and 0 for bad documents. ``limit`` is the tolerated share of a stratum's good texts
+    that all rules together reject; with probability 1 - ``risk`` no stratum exceeds it.
+
+    All rules of a stratum share one sequence of steps, each of which tightens one cutoff. A quarter of the good texts and
+    the bad ones set its order; the others test it. A step holds if so few of them are rejected by the steps
+    so far that a true share above ``limit`` would show this with at most the allowed probability (an exact binomial, or
+    Clopper-Pearson, bound). Steps are tried up to the first failure, which needs no correction for their number; ``risk``
+    is divided among the strata (Bonferroni). Copies of a text count once, as they are no independent evidence.
+
+    Returns one row per stratum with a ``max_<rule>`` column for each rule, null where nothing is certified. A stratum with
+    too few labels (at four strata, fewer than 86 good texts in the test) or without bad ones has no row.
     """
-    good = stats.join(labels.toDF("id", "label").where("label = 1").select("id").distinct(), "id")
-    above = [F.count_if(F.col(rule) > cut).alias(f"{rule}:{i}") for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *above)
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("turn"), F.lit(cut).alias("cutoff"),
-                               F.col(f"`{rule}:{i}`").alias("k")) for rule, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)])
-    strata = F.count_distinct(F.coalesce(F.col("stratum"), F.lit("")))
-    allowed = counts.agg((F.lit(risk) / (strata * len(CUTOFFS))).alias("allowed"))
-    tried = counts.select("stratum", "n", F.explode(tests).alias("t")).select("stratum", "n", "t.*").crossJoin(F.broadcast(allowed))
-    passed = binomial_at_most(F.col("k").cast("double"), F.col("n").cast("double"), limit / len(CUTOFFS)) <= F.col("allowed")
-    upto = Window.partitionBy("stratum", "rule").orderBy("turn")
-    held = tried.withColumn("held", F.min(passed.cast("int")).over(upto)).where("held = 1")
-    return held.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in CUTOFFS])
+    marks = labels.toDF("id", "label").where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label"))
+    # The mildest cutoff that a text exceeds stands for all stricter ones.
+    exceeded = F.array(*[F.struct(F.lit(rule).alias("rule"), F.size(F.filter(F.lit(cuts), lambda c: c >= F.col(rule))).alias("turn"))
+                         for rule, cuts in CUTOFFS.items()])
+    cutoffs = F.create_map(*[part for rule, cuts in CUTOFFS.items() for part in (F.lit(rule), F.lit(cuts))])
+    exceeded = F.filter(F.transform(exceeded, lambda e: F.struct(
+        e["rule"].alias("rule"), e["turn"].alias("turn"), F.get(cutoffs[e["rule"]], e["turn"]).alias("cutoff"))), lambda e: e["cutoff"].isNotNull())
+    texts = stored(stats.join(marks, "id").groupBy("stratum", "text_hash").agg(
+        F.max("label").alias("label"), *[F.max(rule).alias(rule) for rule in CUTOFFS]).select(
+        "stratum", "text_hash", "label", (F.pmod("text_hash", F.lit(4)) == 0).alias("trial"), exceeded.alias("exceeded")), "labelled")
+    steps = stored(_steps(texts), "steps")
+
+    tested = texts.where("label = 1 and not trial")
+    hits = tested.select("stratum", "text_hash", F.explode("exceeded").alias("e")).alias("t").join(
+        steps.alias("s"), F.col("t.stratum").eqNullSafe(F.col("s.stratum")) & (F.col("e.rule") == F.col("s.rule")) & (F.col("s.turn") >= F.col("e.turn")))
+    rejected = hits.groupBy("t.stratum", "text_hash").agg(F.min("place").alias("place")).groupBy("stratum", "place").agg(F.count("*").alias("k"))
+    none = F.lit(0).cast("long")
+    # Place 0 holds the number of tested texts, so that every stratum's steps see it.
+    events = steps.select("stratum", "place", none.alias("k"), none.alias("n")).unionByName(
+        rejected.select("stratum", "place", "k", none.alias("n"))).unionByName(
+        tested.groupBy("stratum").agg(F.count("*").alias("n")).select("stratum", F.lit(0).alias("place"), none.alias("k"), "n"))
+    upto = Window.partitionBy("stratum").orderBy("place")
+    counts = events.groupBy("stratum", "place").agg(F.sum("k").alias("k"), F.sum("n").alias("n")).select(
+        "stratum", "place", F.sum("k").over(upto).cast("double").alias("k"), F.sum("n").over(upto).cast("double").alias("n"))
+    allowed = texts.agg((F.lit(risk) / F.count_distinct(F.struct("stratum"))).alias("allowed"))
+    passed = binomial_at_most(F.col("k"), F.col("n"), limit) <= F.col("allowed")
+    held = counts.crossJoin(F.broadcast(allowed)).withColumn("held", F.min(passed.cast("int")).over(upto)).where("held = 1")
+    return steps.alias("s").join(held.alias("h"), F.col("s.stratum").eqNullSafe(F.col("h.stratum")) & (F.col("s.place") == F.col("h.place"))).groupBy(
+        "s.stratum").agg(*[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in CUTOFFS])
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, limit: float = 0.05, risk: float = 0.05, id_col: str = "doc_id",

@@ -77,6 +77,33 @@ def test_rules_reject_junk_and_few_good_texts(spark):
     assert sum(not kept[i] for i, _, _ in good) <= 0.05 * len(good)
 
 
+def test_certified_cutoffs_keep_the_limit(spark):
+    # Each stratum is one draw of 400 good and 60 bad texts. A good text exceeds any cutoff with a known chance, so the
+    # true share that the certified cutoffs reject is known, and may exceed the limit in few draws only.
+    random, strata, names = np.random.default_rng(5), 150, list(rules.CUTOFFS)
+    rows = []
+    for stratum in range(strata):
+        for i in range(460):
+            values = random.random(len(names)) ** (40 if i < 400 else 0.5)
+            rows.append((stratum * 1000 + i, f"s{stratum}" if stratum else None, int(random.integers(1 << 62)), int(i < 400), *values.tolist()))
+    table = spark.createDataFrame(rows, "id long, stratum string, text_hash long, label int, " + ", ".join(f"{n} double" for n in names))
+    found = rules.certified_cutoffs(table.drop("label"), table.select("id", "label"), 0.05, 0.1 * strata).collect()
+    kept = lambda row: math.prod(min(1.0, row[f"max_{n}"]) ** (1 / 40) if row[f"max_{n}"] is not None else 1.0 for n in names)
+    assert len(found) > 0.9 * strata and None in {r.stratum for r in found}
+    assert sum(1 - kept(r) > 0.05 for r in found) <= 0.1 * strata + 3 * math.sqrt(0.09 * strata)
+
+
+def test_copies_are_one_piece_of_evidence(spark):
+    values = ", ".join(f"{n} double" for n in rules.CUTOFFS)
+    good = [(i, "en", i % 40, *[0.0] * 5) for i in range(1000)]
+    bad = [(2000 + i, "en", 100 + i, *[3.0] * 5) for i in range(20)]
+    stats = spark.createDataFrame(good + bad, f"id long, stratum string, text_hash long, {values}")
+    labels = spark.createDataFrame([(r[0], int(r[0] < 2000)) for r in good + bad], "id long, label int")
+    assert rules.certified_cutoffs(stats, labels).isEmpty()
+    apart = stats.withColumn("text_hash", F.col("id"))
+    assert rules.certified_cutoffs(apart, labels).first()["max_symbols_per_word"] == 2.5
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 16))
