@@ -97,33 +97,73 @@ def marginals(chain, levels: list[int], gaps: list[int]) -> tuple[np.ndarray, fl
     return chances, scale
 
 
-def _likelihood(model: ToxicityModel, rows: list[tuple[int, list[int], list[int], float]]) -> float:
-    """Mean log-likelihood of the token labels: words with evidence are toxic in toxic
-    documents, and every other word is not. Each row has a weight, as documents without
-    evidence are many and alike."""
-    chain = model.chain()
-    common = math.log(np.linalg.eigvals(model._step(0)).real.max())
-    total = 0.0
-    for toxic, levels, gaps, weight in rows:
-        score, before = 0.0, 0
-        if toxic:
-            for k, (level, gap) in enumerate(zip(levels, gaps)):
-                if before and gap:
-                    score += model.leave
-                score += model.emit[level] + (model.stay if before and not gap else model.enter)
-                before = 1
-            score += model.leave if before and gaps[-1] else 0.0
-        total += weight * (score - marginals(chain, levels, gaps)[1] - common * (len(levels) + sum(gaps)))
-    return total / max(1, len(rows)) - 1e-3 * float(((model.parameters - ToxicityModel({}).parameters) ** 2).sum())
-
-
-def _fit_chain(model: ToxicityModel, rows: list[tuple[int, list[int], list[int], float]], rounds: int = 25) -> ToxicityModel:
+class _Sequences:
+    """Observed documents (label, levels, gaps), ready for the likelihoods of many parameter sets at once.
+
+    Equal ones are merged into one with a weight. Longer ones come first, so that those which still have words with
+    evidence at some position are always the first rows.
+    """
+
+    def __init__(self, rows: list[tuple[int, list[int], list[int]]]):
+        merged = sorted(Counter((label, tuple(levels), tuple(gaps)) for label, levels, gaps in rows).items(), key=lambda r: -len(r[0][1]))
+        self.weight = np.array([n for _, n in merged], float)
+        self.n_words = np.array([len(levels) + sum(gaps) for (_, levels, gaps), _ in merged], float)
+        self.last_gap = np.array([gaps[-1] for (_, _, gaps), _ in merged], float)
+        self.with_evidence = max(1.0, float(self.weight[[bool(levels) for (_, levels, _), _ in merged]].sum()))
+        sizes = np.array([len(levels) for (_, levels, _), _ in merged])
+        longest = int(sizes.max(initial=0))
+        self.active = np.searchsorted(-sizes, -np.arange(longest)).tolist()
+        self.levels = [np.array([r[0][1][k] for r in merged[:n]]) for k, n in enumerate(self.active)]
+        self.gaps = [np.array([r[0][2][k] for r in merged[:n]], float) for k, n in enumerate(self.active)]
+        # How often each parameter occurs in the score of a document's own tags.
+        self.uses = np.zeros((len(merged), len(LEVELS) + 5))
+        for row, ((toxic, levels, gaps), _) in zip(self.uses, merged):
+            if toxic and levels:
+                row[:len(LEVELS) + 2] = np.bincount(levels, minlength=len(LEVELS) + 2)
+                stays = sum(g == 0 for g in gaps[1:-1])
+                row[-3:] = len(levels) - stays, sum(g > 0 for g in gaps[1:]), stays
+
+    def likelihoods(self, parameters: np.ndarray) -> np.ndarray:
+        """Log-likelihood of the token labels for each row of ``parameters``, less a penalty for distance from the start.
+
+        Words with evidence are toxic in toxic documents, and every other word is not.
+        """
+        emit, (enter, leave, stay) = np.exp(parameters[:, :-3]), np.exp(parameters[:, -3:]).T
+        steps = np.empty((*emit.shape, 2, 2))
+        steps[..., 0, 0], steps[..., 0, 1] = 1.0, enter[:, None] * emit
+        steps[..., 1, 0], steps[..., 1, 1] = leave[:, None], stay[:, None] * emit
+        # Both eigenvalues of the step for words without evidence give its powers.
+        plain = steps[:, 0]
+        middle, spread = (plain[:, 0, 0] + plain[:, 1, 1]) / 2, np.sqrt(
+            ((plain[:, 0, 0] - plain[:, 1, 1]) / 2) ** 2 + plain[:, 0, 1] * plain[:, 1, 0])
+        top, low = middle + spread, middle - spread
+        first = (plain - low[:, None, None] * np.eye(2)) / (2 * spread)[:, None, None]
+        second, ratio = np.eye(2) - first, (low / top)[:, None]
+        steps = steps / top[:, None, None, None]
+
+        def skip(state: np.ndarray, gap: np.ndarray) -> np.ndarray:
+            return state @ first + (state @ second) * (ratio ** gap)[..., None]
+
+        state = np.zeros((len(parameters), len(self.weight), 2))
+        state[..., 0] = 1.0
+        scale = np.log(top)[:, None] * self.n_words
+        for n, levels, gaps in zip(self.active, self.levels, self.gaps):
+            moved = (skip(state[:, :n], gaps)[..., None, :] @ steps[:, levels])[..., 0, :]
+            total = moved.sum(axis=-1)
+            state[:, :n] = moved / total[..., None]
+            scale[:, :n] += np.log(total)
+        scale += np.log(skip(state, self.last_gap).sum(axis=-1))
+        away = ((parameters - ToxicityModel({}).parameters) ** 2).sum(axis=1)
+        return (parameters @ self.uses.T - scale) @ self.weight / self.with_evidence - 1e-3 * away
+
+
+def _fit_chain(model: ToxicityModel, rows: list[tuple[int, list[int], list[int]]], rounds: int = 25) -> ToxicityModel:
     """Climb the likelihood by its numerical gradient, with a step size for each parameter."""
-    at = model.parameters
+    seen, at = _Sequences(rows), model.parameters
     step, last = np.full(len(at), 0.3), np.zeros(len(at))
     for _ in range(rounds):
-        base = _likelihood(model.with_parameters(at), rows)
-        slope = np.array([_likelihood(model.with_parameters(at + 1e-4 * e), rows) - base for e in np.eye(len(at))])
+        base, *moved = seen.likelihoods(at + 1e-4 * np.vstack([np.zeros(len(at)), np.eye(len(at))]))
+        slope = np.array(moved) - base
         step = np.clip(np.where(slope * last > 0, step * 1.2, np.where(slope * last < 0, step * 0.5, step)), 1e-3, 1.0)
         at, last = np.clip(at + np.sign(slope) * step, -12, 12), slope
     return model.with_parameters(at)
@@ -165,16 +205,15 @@ def _one_of_each_copy(docs: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, chain_docs: int = 3_000,
-                 chain_marked: int = 400, chain_plain: int = 50, least_evidence: float = 20.0, max_features: int = 50_000, seed: int = 3) -> ToxicityModel:
+                 least_evidence: float = 20.0, max_features: int = 50_000, seed: int = 3) -> ToxicityModel:
     """Learn from documents (id, text) that ``labels`` (id, label 0/1) covers.
 
     At most about ``max_docs`` labelled documents take part, chosen by a hash of the id, and one of each
     group of copies. Words
     and word beginnings that occur in more toxic documents than chance allows (likelihood
     ratio statistic of at least ``least_evidence``, the strongest ``max_features`` kept) label
-    the tokens of toxic documents. The chain is then fitted on label sequences drawn from about
-    ``chain_docs`` documents: at least ``chain_marked`` of those with evidence and ``chain_plain`` of those without, and less than
-    twice as many, weighted by how many documents each stands for. Without toxic labels the model has no evidence and finds nothing.
+    the tokens of toxic documents. The chain is then fitted on about ``chain_docs`` of the documents, also chosen by a hash of the
+    id. Without toxic labels the model has no evidence and finds nothing.
     """
     total = labels.count()
     bucket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1_000_000))
@@ -217,10 +256,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, cha
     sample = chosen.where(F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(1_000_000))
                           < int(1e6 * chain_docs / (n_clean + n_toxic)) + 1).select("label", "text")
     rows = sample.mapInArrow(observe, "label int, levels array<int>, gaps array<int>").collect()
-    seen = [(r["label"], r["levels"], r["gaps"], 1.0) for r in rows if r["levels"]]
-    plain = [(r["label"], r["levels"], r["gaps"]) for r in rows if not r["levels"]]
-    shown = plain[::max(1, len(plain) // chain_plain)]
-    return _fit_chain(model, seen[::max(1, len(seen) // chain_marked)] + [(*r, len(plain) / len(shown) / max(1, len(seen) // chain_marked)) for r in shown])
+    return _fit_chain(model, [(r["label"], r["levels"], r["gaps"]) for r in rows])
 
 
 def scorer(model: ToxicityModel) -> Callable[[str | None], tuple[float, list[dict]]]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fluxcast.llm import mixing, packing, pii
+from fluxcast.llm import mixing, packing, pii, toxicity
 
 
 @pytest.mark.parametrize("address", [
@@ -56,3 +59,27 @@ def test_pipeline_stages_on_odd_rows(spark, odd_docs, no_docs, tokenizer_dir, tm
         packed = corpus_pipeline.run(spark, str(tmp_path))
         assert packed.select("doc_id").distinct().count() == kept.select("doc_id").distinct().count()
         assert docs is odd_docs or packed.isEmpty()
+
+
+def test_tag_chances_and_likelihoods_match_all_taggings():
+    # Every way to tag a short text is scored and summed.
+    random = np.random.default_rng(2)
+    cases = [(1, [2, 4], [1, 0, 2]), (1, [1, 5, 3], [0, 2, 0, 0]), (0, [3], [2, 1]), (0, [], [4]), (1, [2, 4], [1, 0, 2])]
+    settings = np.array([toxicity.ToxicityModel({}).parameters + random.normal(size=9) * size for size in (0, 0.5, 1)])
+    expected = np.zeros(len(settings))
+    for which, parameters in enumerate(settings):
+        model = toxicity.ToxicityModel({}).with_parameters(parameters)
+        for toxic, levels, gaps in cases:
+            words = [w for level, gap in zip(levels, gaps) for w in [0] * gap + [level]] + [0] * gaps[-1]
+            own = tuple(int(toxic and w > 0) for w in words)
+            score = lambda tags: math.exp(sum(
+                (model.emit[w] + (model.stay if before else model.enter)) if tag else (model.leave if before else 0.0)
+                for w, tag, before in zip(words, tags, (0, *tags))))
+            every = {tags: score(tags) for tags in itertools.product((0, 1), repeat=len(words))}
+            whole = sum(every.values())
+            expected[which] += math.log(every[own] / whole) / 4
+            chances, _ = toxicity.marginals(model.chain(), levels, gaps)
+            at = [i for i, w in enumerate(words) if w]
+            assert np.allclose(chances, [sum(v for tags, v in every.items() if tags[i]) / whole for i in at])
+        expected[which] -= 1e-3 * ((parameters - settings[0]) ** 2).sum()
+    assert np.allclose(toxicity._Sequences(cases).likelihoods(settings), expected)
