@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fluxcast.functions.scalar import nan_to_null, quality_masked, unit_scale
+from fluxcast.session import written
 
 IDX = "_idx"
 PART = "_part"
@@ -91,15 +92,19 @@ def with_row_index(series: DataFrame, spec: SeriesSpec = DETECTOR_MINUTES,
                    order: Sequence[str | Column] | None = None) -> DataFrame:
     """Add ``_idx`` (0-based position in time order within the key) and ``_nrows``.
 
-    Offsets come from the per-(key, day) counts, a table about a thousand times smaller
-    than the series; AQE broadcasts it when small and otherwise shuffles only that side.
+    Rows are numbered within their (key, day), where the shuffle before has put them, and written
+    once to the work folder. Each day's offset comes from the days' row counts, read back from
+    one narrow column, so the input is read and shuffled only once. The counts are about a thousand times
+    fewer than the rows; AQE broadcasts them when small and otherwise shuffles.
     Times must be unique per key. With ``order`` the rows are numbered in that order
     instead, which must agree with the order of ``_day`` (set by the caller).
     """
     keys = spec.key_cols
     if DAY not in series.columns:
         series = series.withColumn(DAY, day_bucket(spec.time, bucket_micros))
-    counts = series.groupBy(*keys, DAY).agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*keys, DAY).orderBy(*(order or [spec.time]))
+    numbered = written(series.withColumn("_nth", F.row_number().over(within).cast("long")), "numbered")
+    counts = numbered.groupBy(*keys, DAY).agg(F.max("_nth").alias("_n"))
     by_key = Window.partitionBy(*keys)
     offsets = counts.select(
         *keys, DAY,
@@ -108,11 +113,10 @@ def with_row_index(series: DataFrame, spec: SeriesSpec = DETECTOR_MINUTES,
             F.lit(0)).cast("long").alias("_off"),
         F.sum("_n").over(by_key).cast("long").alias(NROWS),
     )
-    within = Window.partitionBy(*keys, DAY).orderBy(*(order or [spec.time]))
     return (
-        series.join(offsets, [*keys, DAY])
-        .withColumn(IDX, F.col("_off") + F.row_number().over(within) - F.lit(1))
-        .drop("_off")
+        numbered.join(offsets, [*keys, DAY])
+        .withColumn(IDX, F.col("_off") + F.col("_nth") - F.lit(1))
+        .drop("_off", "_nth")
     )
 
 

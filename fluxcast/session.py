@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "fluxcast", shuffle_partitions: int = 8,
@@ -62,5 +62,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(_strip_scheme(root), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the work folder and read it back, so that several uses share one computation
+    and each reads only the columns it needs."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path

@@ -18,6 +18,12 @@ def test_feature_windows_are_partitioned_by_key_and_block(spark, sf001):
     assert "Window" in plan and "_part" in plan
 
 
+def test_archive_is_read_once_for_the_features(spark, sf001):
+    # Rows are numbered in one pass; what follows reads only the numbered rows.
+    files = archive_series.feature_set(spark, sf001).inputFiles()
+    assert files and all("numbered-" in f for f in files)
+
+
 def test_store_slice_prunes_months(spark, sf001):
     import datetime as dt
 
