@@ -15,6 +15,8 @@ from fluxcast.llm.frames import key_runs, text_slices
 from fluxcast.llm.words import window_hashes, word_hashes
 
 _ALIGNED = np.uint32(1 << 31)
+#: Bytes of text whose windows share one hash range, on average.
+RANGE_BYTES = 32 << 20
 
 
 def _gaps(places: np.ndarray) -> bytes:
@@ -249,6 +251,14 @@ def _removed(window: int):
     return run
 
 
+def _range_bits(text_bytes: int, partitions: int) -> int:
+    """Bits that number the hash ranges: one range at least for each partition and each RANGE_BYTES of text.
+
+    A task holds one range at a time, so its memory does not grow with the corpus.
+    """
+    return max(3, (max(partitions, -(-text_bytes // RANGE_BYTES)) - 1).bit_length())
+
+
 def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """Word spans that are covered by windows of ``window`` words whose words start earlier too.
 
@@ -266,7 +276,7 @@ def repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     spark = docs.sparkSession
     width = window // 2
-    bits = max(3, (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    bits = _range_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, int(spark.conf.get("spark.sql.shuffle.partitions")))
     together = lambda df, key: df.repartition(key).sortWithinPartitions(key)
     probes = docs.mapInArrow(_anchor_probes(width, bits), "part long, slab long, kind int, marks binary, gaps binary, n long, "
                              "ids array<long>, stamps array<long>, counts array<long>")

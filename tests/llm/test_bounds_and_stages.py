@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fluxcast.llm import mixing, packing, pii, toxicity
+from fluxcast.llm import mixing, packing, pii, repeats, toxicity
 
 
 @pytest.mark.parametrize("address", [
@@ -83,3 +83,15 @@ def test_tag_chances_and_likelihoods_match_all_taggings():
             assert np.allclose(chances, [sum(v for tags, v in every.items() if tags[i]) / whole for i in at])
         expected[which] -= 1e-3 * ((parameters - settings[0]) ** 2).sum()
     assert np.allclose(toxicity._Sequences(cases).likelihoods(settings), expected)
+
+
+def test_hash_ranges_stay_small_in_large_corpora():
+    for text_bytes in (0, 1, 10 ** 9, 10 ** 12, 10 ** 14):
+        assert text_bytes / 2 ** repeats._range_bits(text_bytes, 8) <= repeats.RANGE_BYTES
+    assert 2 ** repeats._range_bits(10, 200) >= 200
+
+
+def test_repeats_do_not_depend_on_the_number_of_ranges(spark, odd_docs, monkeypatch):
+    few = sorted(map(repr, repeats.remove_repeats(odd_docs).collect()))
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 500)
+    assert sorted(map(repr, repeats.remove_repeats(odd_docs).collect())) == few
