@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fluxcast.operators import series as series_steps
 from fluxcast.operators.features import FeatureParams, feature_set
 from fluxcast.operators.series import SeriesSpec, owned_rows, prepared_series
 from fluxcast.operators.windows import forward_fill, lag_rows, upward_crossing
@@ -55,3 +56,16 @@ def test_no_feature_reads_a_later_row(spark):
     a = {r["time"]: tuple(r[c] for c in feats) for r in full.collect()}
     b = {r["time"]: tuple(r[c] for c in feats) for r in cut.collect()}
     assert all(a[t] == b[t] for t in b)
+
+
+def test_longer_series_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(series_steps, "DEFAULT_BLOCK_ROWS", 1000)
+    monkeypatch.setattr(series_steps, "DAY_TASK_ROWS", 1000)
+    for rows in (5_000, 20_000):
+        readings = spark.range(rows).select(
+            (F.col("id") % 1).alias("detector_id"), F.timestamp_seconds(F.col("id") * 60).alias("time"), F.lit(1e-6).alias("xrsb_flux"),
+            F.lit(0).alias("xrsb_flag"), F.lit(0).alias("electron_correction_flag"), F.lit("a").alias("source_file"),
+            F.timestamp_seconds(F.lit(0)).alias("received_at"))
+        cleaned = series_steps.series_frame(readings)
+        assert cleaned.rdd.getNumPartitions() == rows // 1000
+        assert series_steps.prepared_series(cleaned, series_steps.DETECTOR_MINUTES, 10, 10, 1000).rdd.getNumPartitions() == rows // 1000
