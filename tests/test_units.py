@@ -155,5 +155,14 @@ def test_multiset_difference(spark):
     assert multiset_difference(b, b).first()["equal"] is True
 
 
+def test_only_unlike_groups_are_compared_by_row(spark, monkeypatch):
+    a = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 2.0), (None, None), (3, 3.0)], "k int, v double")
+    b = spark.createDataFrame([(1, 1.0), (2, 2.0), (None, None), (None, None), (3, 3.5)], "k int, v double")
+    assert tuple(multiset_difference(a, b, ["k"]).first()) == (False, 2, 2) == tuple(multiset_difference(a, b).first())
+    monkeypatch.setattr(type(a), "exceptAll", None)
+    assert tuple(multiset_difference(a, a, ["k"]).first()) == (True, 0, 0)
+
+
+
 def test_series_spec_default_keys():
     assert SeriesSpec().key_cols == ["detector_id"]
