@@ -143,3 +143,17 @@ def test_shared_and_distributed_rows_give_the_same_models(spark):
         assert np.allclose(a.history, b.history) and len(a.history) == len(a.trees)
         for s, t in zip(a.trees, b.trees):
             assert s.leaves.keys() == t.leaves.keys() and np.allclose(list(s.leaves.values()), list(t.leaves.values()))
+
+
+def test_more_rounds_take_no_more_jobs_on_distributed_rows(spark):
+    design = _autocorrelated(spark, n=300).drop("model", "role").withColumns({"train": F.lit(1).cast("long"), "valid": F.lit(0).cast("long")})
+
+    def jobs(rounds: int) -> int:
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "fit")
+        fit_models(spark, design, {0: BoostParams(max_depth=1)}, {0: 0}, max_rounds=rounds, early_stopping_rounds=None, shared_rows=0)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}"))
+
+    try:
+        assert jobs(1) == jobs(4)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
