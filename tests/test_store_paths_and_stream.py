@@ -173,3 +173,12 @@ def test_white_space_around_feed_bodies(spark):
     records, quarantine = scan_pulls(pulls.withColumn("pulled_at", F.current_timestamp()))
     assert sorted(r.pull_id for r in records.collect()) == [0, 1]
     assert sorted((r.pull_id, r.reason) for r in quarantine.collect()) == [(2, "invalid_json"), (3, "invalid_json")]
+
+
+def test_pulls_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    # Feed bodies made up for the test.
+    body = '[{"time_tag": "2025-01-01T00:00:00Z", "energy": "0.1-0.8nm", "flux": 1e-6}]'
+    spark.range(100).selectExpr("id AS pull_id", "1L AS detector_id", "timestamp'2025-01-02' AS pulled_at", "200 AS http_status", f"'{body}' AS payload") \
+        .coalesce(1).write.parquet(str(tmp_path / "pulls"))
+    records, _ = scan_pulls(spark.read.parquet(str(tmp_path / "pulls")))
+    assert records.count() == 100 and len(records.inputFiles()) > 4
