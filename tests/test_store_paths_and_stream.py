@@ -175,6 +175,36 @@ def test_white_space_around_feed_bodies(spark):
     assert sorted((r.pull_id, r.reason) for r in quarantine.collect()) == [(2, "invalid_json"), (3, "invalid_json")]
 
 
+def test_pulls_featurised_together_equal_pulls_applied_one_by_one(spark, tmp_path, monkeypatch):
+    # A made-up archive of four days, and pulls of 36 hours every 12 hours with gaps, nulls, NaN, off-minute and revised records.
+    minute = lambda n: F.timestamp_micros(F.lit(1_740_000_000_000_000) + n * 60_000_000)
+    flux = 3 + 2.5 * F.sin(F.col("id") / 97) + F.when(F.col("id") % 1009 == 0, 20).otherwise(0)
+    readings = spark.range(5760).select(
+        F.lit(1).cast("long").alias("detector_id"), minute(F.col("id")).alias("time"), (flux / 1e6).alias("xrsb_flux"),
+        F.lit(0).alias("xrsb_flag"), F.lit(0).alias("electron_correction_flag"), F.lit("f").alias("source_file"), minute(F.col("id")).alias("received_at"))
+    base = str(tmp_path / "base")
+    stores.write_offline(backfill.labelled_rows(readings), base)
+    known = F.when((F.col("id") % 31 == 0) | F.col("id").between(7000, 7030), None).when(F.col("id") == 8500, float("nan")).otherwise(flux)
+    records = spark.range(4300, 9400).join(spark.range(5).withColumnRenamed("id", "pull_id")).filter(
+        (F.col("id") >= 4300 + 720 * F.col("pull_id")) & (F.col("id") < 6460 + 720 * F.col("pull_id")) & (F.col("id") % 53 != 7)).select(
+        "pull_id", F.when(F.col("pull_id") == 4, 2).otherwise(1).cast("long").alias("detector_id"), minute(6460 + 720 * F.col("pull_id")).alias("pulled_at"),
+        F.col("id").cast("int").alias("pos"), F.timestamp_micros(F.unix_micros(minute(F.col("id"))) + F.when(F.col("id") % 401 == 0, 5_000_000).otherwise(0)).alias("time"),
+        (known + F.col("pull_id") / 100).alias("xrsb_flux")).checkpoint()
+
+    root, want, last = stores.lay_over(spark, base, str(tmp_path / "own")), [], []
+    for pull in range(5):
+        rows, snapshot = feed.apply_pulls(spark, records.filter(F.col("pull_id") == pull), root, str(tmp_path / "online"))
+        want += _rows(rows.select(*stores.OFFLINE_COLUMNS))
+        last += _rows(snapshot.select("pull_id", *stores.FEATURE_COLUMNS))
+    runs, real = [], feed.featurise_pulls
+    monkeypatch.setattr(feed, "featurise_pulls", lambda *a: runs.append(1) or real(*a))
+    rows, snapshots = feed.derive_in_order(spark, records, base)
+    assert len(want) > 1000 and _rows(rows.select(*stores.OFFLINE_COLUMNS)) == sorted(want)
+    assert _rows(snapshots.select("pull_id", *stores.FEATURE_COLUMNS)) == sorted(last)
+    assert sorted(r.pull_id for r in snapshots.filter("newest").collect()) == [3, 4]
+    assert len(runs) == 1
+
+
 def test_pulls_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
     # Feed bodies made up for the test.
     body = '[{"time_tag": "2025-01-01T00:00:00Z", "energy": "0.1-0.8nm", "flux": 1e-6}]'
