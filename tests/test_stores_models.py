@@ -9,6 +9,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from fluxcast.operators import boosting
 from fluxcast.operators.boosting import BoostParams, TweedieBoostModel, fit_many, fit_models
 from fluxcast.operators.features import MODEL_INPUTS
 from fluxcast.operators.metrics import rmsle
@@ -157,3 +158,29 @@ def test_more_rounds_take_no_more_jobs_on_distributed_rows(spark):
         assert jobs(1) == jobs(4)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_split_sums_up_one_child_and_losses_travel_with_sums():
+    """Growing a tree of depth 3 takes three sums over the rows, also with validation, and half of the nodes' sums."""
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 5, (2, 4000)).astype(np.uint8)
+    y = np.exp(bins[0] - 0.7 * bins[1] + rng.normal(0, 0.1, 4000))
+    rows = {"y": y, "rid": np.arange(4000), "bins": bins, "train": np.ones(4000, int), "valid": (np.arange(4000) % 4 == 0).astype(int)}
+    plan = boosting._Plan(0, BoostParams(max_depth=3, subsample=1.0, colsample_bytree=1.0), 0, math.log(y.mean()), 4, 50)
+    asked = []
+    ((_, model),) = boosting._grow_together({0: boosting._grow(plan, [rows], [[0.0, 1.0, 2.0, 3.0]] * 2, ["a", "b"], 5)},
+                                            lambda sums: asked.append(sums.size) or sums)
+    node = 2 * 2 * 5
+    # The count of validation rows, then three sums a tree (one, one and two nodes), the last loss by itself.
+    assert asked == [1, node, node, 2 * node, *[node + 1, node, 2 * node] * 3, 1]
+    assert len(model.history) == len(model.trees) == 4
+    margin = np.full(4000, plan.base)
+    for tree, loss in zip(model.trees, model.history):
+        steps = tree.steps(bins.T.astype(float))
+        g, h = boosting._gradients(y, margin, 1.5)
+        for step in set(tree.leaves.values()):
+            leaf = steps == step
+            assert math.isclose(step, -0.1 * g[leaf].sum() / (h[leaf].sum() + 1), rel_tol=1e-9)
+        margin += steps
+        held = rows["valid"] == 1
+        assert math.isclose(loss, boosting._loss(y[held], margin[held], 1.5) / held.sum())
