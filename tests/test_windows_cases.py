@@ -69,3 +69,23 @@ def test_longer_series_go_to_more_tasks(spark, monkeypatch):
         cleaned = series_steps.series_frame(readings)
         assert cleaned.rdd.getNumPartitions() == rows // 1000
         assert series_steps.prepared_series(cleaned, series_steps.DETECTOR_MINUTES, 10, 10, 1000).rdd.getNumPartitions() == rows // 1000
+
+
+def test_numbering_a_long_archive_does_not_shuffle_its_rows_again(spark, monkeypatch):
+    spec = SeriesSpec()
+    two = series(spark, range(4000)).unionByName(series(spark, range(3000), key=2))
+    rows = lambda df: sorted((r["detector_id"], r["time"], r["_idx"], r["_nrows"]) for r in df.collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the days were too many to be sent to every task by default.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        indexed = series_steps.with_row_index(two, spec)
+        assert "SortMergeJoin" not in indexed._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(series_steps, "SHARED_DAYS", 0)
+        monkeypatch.setattr(series_steps, "DAY_TASK_ROWS", 500)
+        dealt = series_steps.with_row_index(two, spec)
+        assert dealt.rdd.getNumPartitions() == 14
+        assert rows(dealt) == rows(indexed)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r[2] for r in rows(indexed)] == [*range(4000), *range(3000)]
