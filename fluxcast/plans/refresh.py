@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from fluxcast.functions.scalar import mask_value
 from fluxcast.operators.features import LABEL
-from fluxcast.operators.series import DETECTOR_MINUTES, series_frame
-from fluxcast.plans.backfill import labelled_rows
+from fluxcast.operators.series import DAY, DETECTOR_MINUTES, day_bucket, series_frame
+from fluxcast.plans.backfill import labelled_rows, unlike_groups
 from fluxcast.plans.feed import derive_pulls
 from fluxcast.session import ensure_utc, new_work_dir
 from fluxcast.sources import stores
@@ -22,13 +22,19 @@ def refresh_store(spark: SparkSession, readings: DataFrame, touched: DataFrame,
     """Bring the series of the ``touched`` detectors in the store at ``root`` up to date with ``readings``.
 
     A late row can change labels before it and features after it, by row counts that gaps may stretch
-    over any time, so the series that received rows are computed anew. Only months in which a stored row
-    differs are written. Returns the differing rows as (detector_id, time, old, new), old and new being whole
-    store rows, null where absent. A repeat finds none and writes nothing.
+    over any time, so the series that received rows are computed anew. Days whose rows sum up to the same on both
+    sides are not compared row by row. Only months in which a stored row differs are written. Returns the differing
+    rows as (detector_id, time, old, new), old and new being whole store rows, null where absent. A repeat finds
+    none and writes nothing.
     """
+    # One row per detector: sent to every task, so that no table is dealt out by detector.
+    touched = F.broadcast(touched.checkpoint(eager=True))
     new = labelled_rows(readings.join(touched, "detector_id", "left_semi")).select(*stores.OFFLINE_COLUMNS).checkpoint(eager=True)
     old = stores.read_offline(spark, root).join(touched, "detector_id", "left_semi")
-    whole = lambda rows, name: rows.select(*KEY, F.struct(*stores.OFFLINE_COLUMNS).alias(name))
+    by_day = lambda rows: rows.withColumn(DAY, day_bucket("time"))
+    unlike = unlike_groups(by_day(old), by_day(new), ["detector_id", DAY]).checkpoint(eager=True)
+    whole = lambda rows, name: by_day(rows).join(F.broadcast(unlike), ["detector_id", DAY], "left_semi").select(
+        *KEY, F.struct(*stores.OFFLINE_COLUMNS).alias(name))
     differing = whole(old, "old").join(whole(new, "new"), KEY, "full_outer").filter(
         ~F.col("old").eqNullSafe(F.col("new"))).checkpoint(eager=True)
     months = [tuple(r) for r in differing.select(
@@ -77,10 +83,11 @@ def agreement(spark: SparkSession, readings: DataFrame, split_at=None, rel: floa
     """
     split = F.max("time") - F.expr("INTERVAL 7 DAYS") if split_at is None else F.lit(split_at).cast("timestamp")
     splits = readings.filter("detector_id is not null").groupBy("detector_id").agg(split.alias("split_at")).checkpoint(eager=True)
-    early = readings.join(splits, "detector_id").filter(F.col("time") < F.col("split_at")).select(readings.columns)
+    early = readings.join(F.broadcast(splits), "detector_id").filter(F.col("time") < F.col("split_at")).select(readings.columns)
     root = new_work_dir(spark, "offline-store")
     stores.write_offline(labelled_rows(early), root)
     latest = splits.select("detector_id").join(stores.latest_stored_times(spark, root), "detector_id", "left").checkpoint(eager=True)
+    latest = F.broadcast(latest)
     after = F.col("latest_time").isNull() | (F.col("time") > F.col("latest_time"))
     value = mask_value("x", F.col("masked"))
     rest = series_frame(readings, DETECTOR_MINUTES).join(latest, "detector_id").filter(after)

@@ -97,6 +97,25 @@ def test_refreshed_store_equals_a_new_backfill(spark, sf001):
     assert refresh.refresh_store(spark, readings, touched, root).isEmpty()
 
 
+def test_a_refresh_deals_no_readings_out_by_detector(spark, monkeypatch):
+    plans, labelled = [], refresh.labelled_rows
+
+    def noted(readings):
+        plans.append(readings._jdf.queryExecution().executedPlan().toString())
+        return labelled(readings)
+
+    monkeypatch.setattr(refresh, "labelled_rows", noted)
+    readings = _gap_free(spark, 4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = refresh.refresh_store(spark, readings, readings.select("detector_id").distinct(), new_work_dir(spark, "refreshed"))
+        assert changes.count() == 4 * 1440 - 2 * 1440
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 1 and "hashpartitioning(detector_id" not in plans[0]
+
+
 def _gap_free(spark, days: int):
     # A made-up series with a reading every minute.
     rng = np.random.default_rng(9)
